@@ -327,16 +327,17 @@ def pooling_saving(trips: DataFrame) -> F.Column:
     return trips.agg(F.lit(POOL_SAVING_SHARE) * F.avg("total_amount")).scalar()
 
 
-def pooling_impact_columns(trip_count: F.Column, saving: F.Column) -> list[F.Column]:
+def pooling_impact(trip_count: F.Column, saving: F.Column) -> dict[str, F.Column]:
+    """The pooling model's columns for a number of trips, keyed by output name."""
     grouped = trip_count * F.lit(POOL_ATTEMPT_RATE)
     accepted = grouped * F.lit(POOL_ACCEPT_RATE) * (saving - F.lit(POOL_DISCOUNT))
     rejected = grouped * F.lit(1 - POOL_ACCEPT_RATE) * F.lit(POOL_REJECT_COST)
-    return [
-        grouped.alias("grouped_rides"),
-        accepted.alias("accepted_impact"),
-        rejected.alias("rejected_impact"),
-        (accepted + rejected).alias("total_impact"),
-    ]
+    return {
+        "grouped_rides": grouped,
+        "accepted_impact": accepted,
+        "rejected_impact": rejected,
+        "total_impact": accepted + rejected,
+    }
 
 
 def share_impact(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -351,7 +352,7 @@ def share_impact(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "approximate_datetime",
         "pu_location_id",
         "total_trips",
-        *pooling_impact_columns(F.col("total_trips"), saving),
+        *[c.alias(name) for name, c in pooling_impact(F.col("total_trips"), saving).items()],
     )
 
 
@@ -471,13 +472,13 @@ WITH m AS (SELECT DISTINCT pu_location_id, date_trunc('hour', tpep_pickup_dateti
            FROM trips),
 hit AS (SELECT DISTINCT m.pu_location_id, m.hour_start, z.location_id, z.zone
         FROM m JOIN taxi_zones z ON m.do_location_id = z.location_id)
-SELECT pu_location_id AS basket_pu_location_id, hour_start AS basket_hour_start,
-       location_id AS zone_location_id, zone AS zone_zone FROM hit
+SELECT {'pu_location_id': pu_location_id, 'hour_start': hour_start} AS basket,
+       {'location_id': location_id, 'zone': zone} AS zone FROM hit
 UNION ALL
-SELECT DISTINCT m.pu_location_id, m.hour_start, NULL, NULL FROM m
+SELECT DISTINCT {'pu_location_id': m.pu_location_id, 'hour_start': m.hour_start}, NULL FROM m
 WHERE NOT EXISTS (SELECT 1 FROM hit WHERE hit.pu_location_id = m.pu_location_id AND hit.hour_start = m.hour_start)
 UNION ALL
-SELECT NULL, NULL, z.location_id, z.zone FROM taxi_zones z
+SELECT NULL, {'location_id': z.location_id, 'zone': z.zone} FROM taxi_zones z
 WHERE NOT EXISTS (SELECT 1 FROM hit WHERE hit.location_id = z.location_id)
 """
 
