@@ -257,3 +257,26 @@ def weight_class_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def by_origin_job(spark: SparkSession, folder: str) -> DataFrame:
     return by_origin(_cars(spark, folder))
+
+
+def by_model_year(cars: DataFrame) -> DataFrame:
+    """Cars and mean mileage per model year, the year taken from the ``year`` date text.
+
+    The grouping key is computed from each record (a key function written as an expression),
+    so Spark groups on it with partial aggregation like any column.
+    """
+    model_year = F.substring("year", 1, 4).try_cast("int")
+    return cars.groupBy(model_year.alias("model_year")).agg(
+        F.count(F.lit(1)).alias("cars"), F.avg("miles_per_gallon").alias("avg_mpg")
+    )
+
+
+CARS_BY_MODEL_YEAR_SQL = """
+SELECT TRY_CAST(substr(year, 1, 4) AS INTEGER) AS model_year, CAST(count(*) AS BIGINT) AS cars,
+       avg(miles_per_gallon) AS avg_mpg
+FROM cars GROUP BY 1
+"""
+
+
+def by_model_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    return by_model_year(_cars(spark, folder))

@@ -403,3 +403,20 @@ def employee_age_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def dept_pair_recurrence_job(spark: SparkSession, folder: str) -> DataFrame:
     return dept_pair_recurrence(spark, _t(spark, folder, "dept_manager"))
+
+
+def department_managers(dept_manager: DataFrame, departments: DataFrame) -> DataFrame:
+    """Every listed department with each of its managers; a department with none keeps one row."""
+    return dept_manager.join(departments, "dept_no", "right").select(
+        "dept_no", "dept_name", "emp_no", "from_date", "to_date"
+    )
+
+
+HR_DEPARTMENT_MANAGERS_SQL = """
+SELECT d.dept_no, d.dept_name, m.emp_no, m.from_date, m.to_date
+FROM dept_manager m RIGHT JOIN departments d ON m.dept_no = d.dept_no
+"""
+
+
+def department_managers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return department_managers(_t(spark, folder, "dept_manager"), _t(spark, folder, "departments"))

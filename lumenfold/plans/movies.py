@@ -392,3 +392,33 @@ def above_min_rating_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_dates_job(spark: SparkSession, folder: str) -> DataFrame:
     return release_dates(_movies(spark, folder))
+
+
+BEST_RATED_GENRES_PIPE = """
+FROM {movies}
+|> WHERE major_genre IS NOT NULL AND imdb_rating IS NOT NULL
+|> AGGREGATE count(*) AS movies, avg(imdb_rating) AS avg_rating GROUP BY major_genre
+|> WHERE movies >= {min_movies}
+|> ORDER BY avg_rating DESC, major_genre
+|> LIMIT {k}
+"""
+
+
+def best_rated_genres(spark: SparkSession, movies: DataFrame, min_movies: int = 10, k: int = 5) -> DataFrame:
+    """The ``k`` genres with the best mean rating among those with ``min_movies`` rated films.
+
+    Written in SQL pipe syntax over the films registered as a temporary view; each step reads
+    top to bottom like the DataFrame chain it compiles to.
+    """
+    return spark.sql(BEST_RATED_GENRES_PIPE, movies=movies, min_movies=int(min_movies), k=int(k))
+
+
+MOVIES_BEST_RATED_GENRES_SQL = """
+SELECT major_genre, count(*) AS movies, avg(imdb_rating) AS avg_rating FROM movies
+WHERE major_genre IS NOT NULL AND imdb_rating IS NOT NULL
+GROUP BY major_genre HAVING count(*) >= 10 ORDER BY avg_rating DESC, major_genre LIMIT 5
+"""
+
+
+def best_rated_genres_job(spark: SparkSession, folder: str) -> DataFrame:
+    return best_rated_genres(spark, _movies(spark, folder))

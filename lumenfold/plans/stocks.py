@@ -158,3 +158,45 @@ def lowest_price_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def records_by_symbol_job(spark: SparkSession, folder: str) -> DataFrame:
     return records_by_symbol(_prices(spark, folder))
+
+
+def monthly_returns(prices: DataFrame) -> DataFrame:
+    """Month-over-month return of each symbol: price / previous month's price - 1.
+
+    Each month is joined to the month before it on a computed key, ``add_months(month, 1)``,
+    an equi-join on (symbol, month) instead of a window over a whole symbol's history. Months
+    whose price is ambiguous (two different prices) or missing are left out, and so are
+    returns from a zero price.
+    """
+    dated = _dated(prices).where(F.col("day").isNotNull() & F.col("price").isNotNull())
+    monthly = (
+        dated.select("symbol", F.trunc("day", "month").alias("trade_month"), "price")
+        .distinct()
+        .groupBy("symbol", "trade_month")
+        .agg(F.count(F.lit(1)).alias("n"), F.first("price").alias("price"))
+        .where(F.col("n") == 1)
+        .drop("n")
+    )
+    previous = monthly.select(
+        "symbol", F.add_months("trade_month", 1).alias("trade_month"), F.col("price").alias("prev_price")
+    )
+    return (
+        monthly.join(previous, ["symbol", "trade_month"])
+        .where(F.col("prev_price") != 0)
+        .select("symbol", "trade_month", "price", "prev_price",
+                (F.col("price") / F.col("prev_price") - F.lit(1.0)).alias("monthly_return"))
+    )
+
+
+STOCK_MONTHLY_RETURNS_SQL = f"""
+WITH d AS (SELECT DISTINCT symbol, date_trunc('month', {_DUCK_DAY}) AS m, price FROM stock_prices
+           WHERE {_DUCK_DAY} IS NOT NULL AND price IS NOT NULL),
+u AS (SELECT symbol, CAST(m AS DATE) AS m, min(price) AS price FROM d GROUP BY 1, 2 HAVING count(*) = 1)
+SELECT a.symbol, a.m AS trade_month, a.price, b.price AS prev_price, a.price / b.price - 1 AS monthly_return
+FROM u a JOIN u b ON a.symbol = b.symbol AND a.m = CAST(b.m + INTERVAL 1 MONTH AS DATE)
+WHERE b.price <> 0
+"""
+
+
+def monthly_returns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_returns(_prices(spark, folder))

@@ -613,3 +613,30 @@ def zone_daily_calendar_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_trips_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_distinct_trips(_trips(spark, folder))
+
+
+def late_arrivals(trips: DataFrame, grace: str = "1 day") -> DataFrame:
+    """Per pickup day: rows, and rows that reached the feed later than ``grace`` after drop-off.
+
+    The lateness test is stored as a boolean column first, then counted, so the same flag can
+    be filtered on or negated by callers.
+    """
+    flagged = trips.select(
+        F.to_date("tpep_pickup_datetime").alias("pickup_day"),
+        (F.col("ingested_at") > F.col("tpep_dropoff_datetime") + F.expr(f"INTERVAL {grace}")).alias("is_late"),
+    )
+    return flagged.groupBy("pickup_day").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("is_late").alias("late_rows")
+    ).withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+TRIPS_LATE_ARRIVALS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE ingested_at > tpep_dropoff_datetime + INTERVAL 1 DAY) AS BIGINT) AS late_rows,
+       count(*) FILTER (WHERE ingested_at > tpep_dropoff_datetime + INTERVAL 1 DAY) / count(*) AS late_share
+FROM trips GROUP BY 1
+"""
+
+
+def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
+    return late_arrivals(_trips(spark, folder))

@@ -65,7 +65,8 @@ def insert_rows(spark: SparkSession, database: str, table: str, ddl: str, query:
     """Create (or replace) a Parquet table with ``ddl`` columns and load it with ``INSERT INTO``."""
     name = f"{_quote(database)}.{_quote(table)}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    spark.sql(f"CREATE OR REPLACE TABLE {name} ({ddl}) USING parquet")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet")
     query.createOrReplaceTempView("_lumenfold_insert_source")
     spark.sql(f"INSERT INTO {name} SELECT * FROM _lumenfold_insert_source")
     spark.catalog.dropTempView("_lumenfold_insert_source")
