@@ -27,6 +27,15 @@ def test_word_tokens_follow_java_split_rules(spark):
     assert got[None] == (None, None)
 
 
+def test_word_count_udf_equals_native_on_titles(spark, folder):
+    from lumenfold.tables import read_table
+
+    titles = read_table(spark, folder, "movies").select("title").union(
+        _one_col(spark, ["", " ", " a", "a ", "\t\tx  y\n", None], "title STRING"))
+    both = titles.select(text.word_count("title").alias("native"), text.word_count_udf("title").alias("udf"))
+    assert both.where(~F.col("native").eqNullSafe(F.col("udf"))).count() == 0
+
+
 def test_first_word_capitalised_keeps_the_rest(spark):
     df = _one_col(spark, ["dremel motors x", "izumo", " lead", "éclair car", "mIxed case"])
     got = [r[0] for r in df.select(text.capitalise_first(text.first_word("v"))).collect()]

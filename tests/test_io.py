@@ -42,6 +42,20 @@ def test_three_formats_round_trip_exactly(spark, scratch):
     assert all(name.endswith(".snappy.parquet") for name in files.data_files(spark, paths["parquet"]))
 
 
+def test_json_load_inferred_and_borrowed_schema(spark, scratch):
+    movies = spark.createDataFrame(AWKWARD_FILMS, MOVIES_DDL)
+    path = os.path.join(scratch, "movies_json")
+    movies.write.json(path)
+    inferred = film_files.load_json(spark, path)
+    types = dict(inferred.dtypes)
+    assert types["imdb_votes"] == "bigint" and types["imdb_rating"] == "double" and types["title"] == "string"
+    borrowed = film_files.load_json(spark, path, like=movies)
+    assert borrowed.columns == movies.columns
+    assert _multiset(borrowed) == _multiset(movies)
+    assert _multiset(inferred.select(*movies.columns)) == _multiset(movies.select(
+        *[F.col(c).cast(types[c]) if c in types else F.lit(None).alias(c) for c in movies.columns]))
+
+
 def test_save_modes(spark, scratch):
     df = spark.createDataFrame([(1,), (2,)], "x INT")
     path = os.path.join(scratch, "t")
