@@ -95,7 +95,14 @@ def upsert(
     sliced = slice_of.alias(SLICE_COLUMN)
 
     def writer(df: DataFrame):
-        return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SLICE_COLUMN)
+        # Rebalancing on the slice lets adaptive execution give each slice its own tasks (split
+        # when large, merged when small), so a write makes a few files per slice, not one per task.
+        return (
+            df.hint("rebalance", SLICE_COLUMN)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SLICE_COLUMN)
+        )
 
     if not _table_exists(spark, path):
         writer(latest_per_key(incoming, ks, version).select(*cols, sliced)).parquet(path)
@@ -105,6 +112,7 @@ def upsert(
     # A semi join on the partition column lets dynamic partition pruning skip untouched slices.
     current = spark.read.parquet(path).join(touched, SLICE_COLUMN, "left_semi").select(*cols)
     merged = merge_newer(current, batch.select(*cols), ks, version).select(*cols, sliced)
-    # Materialise the merged slices in the checkpoint folder first: the overwrite then reads
-    # only the checkpoint, never the files it is replacing, and a retried write starts from it.
-    writer(merged.checkpoint(eager=True)).parquet(path)
+    # Dynamic overwrite stages new files and swaps the touched slice folders only when the whole
+    # job commits, after every task has finished reading them; a lost executor re-reads intact
+    # files, and a failed job leaves the table as it was before this batch.
+    writer(merged).parquet(path)

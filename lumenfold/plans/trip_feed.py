@@ -99,9 +99,10 @@ def ingest_validated(
     classified = classify(trips, zones).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = classified.where(F.col("reason").isNull()).drop("reason")
-        valid.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")).write.mode("overwrite").partitionBy(
-            "pickup_date"
-        ).parquet(valid_path)
+        dated = valid.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
+        # Rebalance by date: adaptive execution sizes the tasks per date (splitting a busy day,
+        # merging quiet ones), so each date folder gets a few files rather than one per task.
+        dated.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(valid_path)
         classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()

@@ -14,6 +14,7 @@ only grow, so replaying a batch after a failure leaves the sink unchanged.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,6 +47,17 @@ def distinct_zone_hour_counts(stream: DataFrame) -> DataFrame:
     )
 
 
+def _upsert_once(batch: DataFrame, path: str, keys, version: str, slice_of: F.Column | None) -> None:
+    """Merge one micro-batch, computing it once: the upsert reads the batch twice (the slices it
+    touches and the rows themselves), and without persisting, the batch's stateful operators
+    would run twice."""
+    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        U.upsert(batch.sparkSession, path, batch, keys, version, slice_of)
+    finally:
+        batch.unpersist()
+
+
 def _hour_slice() -> F.Column:
     # One slice per pickup day: batches in arrival order mostly touch recent days.
     return F.to_date("window_start")
@@ -63,7 +75,7 @@ def start_zone_counts(
     counts = distinct_zone_hour_counts(trip_stream(spark, source, files_per_batch))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert(batch.sparkSession, sink, batch, ["pu_location_id", "window_start"], "trips", _hour_slice())
+        _upsert_once(batch, sink, ["pu_location_id", "window_start"], "trips", _hour_slice())
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -86,7 +98,7 @@ def start_latest_state(
     stream = trip_stream(spark, source, files_per_batch)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        U.upsert(batch.sparkSession, table, batch, TRIP_KEY, TRIP_VERSION)
+        _upsert_once(batch, table, TRIP_KEY, TRIP_VERSION, None)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
