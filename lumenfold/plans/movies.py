@@ -34,7 +34,7 @@ SELECT CAST(count(DISTINCT major_genre) AS BIGINT) AS distinct_genres FROM movie
 """
 
 
-def approx_directors(movies: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_directors(movies: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct directors; mergeable sketches, so order-independent."""
     return movies.agg(F.approx_count_distinct("director", rsd).alias("approx_directors"))
 
