@@ -55,15 +55,17 @@ def classify(
 ) -> DataFrame:
     """Distinct trip rows with ``reason``: the first validation rule they fail, NULL when valid.
 
-    Exact re-sends are removed on (trip_id, ingested_at), which fixes the whole row; corrections
-    (later ``ingested_at``) stay as rows of their own.
+    Exact re-sends are removed; corrections (later ``ingested_at``) stay as rows of their own.
+    Since (trip_id, ingested_at) fixes the whole row, a whole-row ``distinct`` removes the same
+    rows as de-duplicating on that pair, and it plans as a hash aggregate, where de-duplicating
+    on a subset of columns needs a sort-based ``first()`` over every other column.
     """
     ids = zones.select(F.col("location_id"))
     pu = bounded_broadcast(ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu")),
                            ZONE_BROADCAST_ROWS)
     do = bounded_broadcast(ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do")),
                            ZONE_BROADCAST_ROWS)
-    distinct = trips.dropDuplicates([TRIP_KEY, TRIP_VERSION])
+    distinct = trips.distinct()
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     start, end = F.lit(month_start).cast("timestamp_ntz"), F.lit(month_end).cast("timestamp_ntz")
     reason = (
