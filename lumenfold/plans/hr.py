@@ -420,3 +420,37 @@ FROM dept_manager m RIGHT JOIN departments d ON m.dept_no = d.dept_no
 
 def department_managers_job(spark: SparkSession, folder: str) -> DataFrame:
     return department_managers(_t(spark, folder, "dept_manager"), _t(spark, folder, "departments"))
+
+
+def salary_growth(salaries: DataFrame) -> DataFrame:
+    """Per employee: salary rows and the compound growth factor from the first to the latest salary.
+
+    ``(last / first) ^ (1 / (n - 1))`` over the rows ordered by ``from_date`` (unique per
+    employee), from mergeable ``min_by``/``max_by`` aggregates; NULL for a single row or a
+    non-positive salary.
+    """
+    per_emp = salaries.groupBy("emp_no").agg(
+        F.count(F.lit(1)).alias("salary_rows"),
+        F.min("salary").alias("lowest"),
+        F.min_by("salary", "from_date").alias("first_salary"),
+        F.max_by("salary", "from_date").alias("latest_salary"),
+    )
+    factor = F.pow(F.col("latest_salary") / F.col("first_salary"), F.lit(1.0) / (F.col("salary_rows") - F.lit(1)))
+    return per_emp.select(
+        "emp_no", "salary_rows", "first_salary", "latest_salary",
+        F.when((F.col("salary_rows") > 1) & (F.col("lowest") > 0), factor).alias("growth_factor"),
+    )
+
+
+HR_SALARY_GROWTH_SQL = """
+SELECT emp_no, CAST(count(*) AS BIGINT) AS salary_rows, arg_min(salary, from_date) AS first_salary,
+       arg_max(salary, from_date) AS latest_salary,
+       CASE WHEN count(*) > 1 AND min(salary) > 0
+            THEN pow(arg_max(salary, from_date) / arg_min(salary, from_date), 1.0 / (count(*) - 1)) END
+         AS growth_factor
+FROM salaries GROUP BY emp_no
+"""
+
+
+def salary_growth_job(spark: SparkSession, folder: str) -> DataFrame:
+    return salary_growth(_t(spark, folder, "salaries"))

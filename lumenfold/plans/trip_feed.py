@@ -155,3 +155,44 @@ WHERE t.tpep_pickup_datetime >= TIMESTAMP '2025-01-01' AND t.tpep_pickup_datetim
   AND t.pu_location_id IN (SELECT location_id FROM taxi_zones)
   AND t.do_location_id IN (SELECT location_id FROM taxi_zones)
 """
+
+
+def correction_audit(trips: DataFrame) -> DataFrame:
+    """Per trip delivered in more than one version: the first and latest tip and total, and the change.
+
+    Versions are the distinct ``ingested_at`` values of a trip (exact re-sends count once). All
+    values come from mergeable aggregates keyed by trip, so no trip's versions are gathered.
+    """
+    versions = trips.select(TRIP_KEY, TRIP_VERSION, "tip_amount", "total_amount").distinct()
+    return (
+        versions.groupBy(TRIP_KEY)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min_by(F.struct("tip_amount", "total_amount"), TRIP_VERSION).alias("first"),
+            F.max_by(F.struct("tip_amount", "total_amount"), TRIP_VERSION).alias("latest"),
+        )
+        .where(F.col("versions") > 1)
+        .select(
+            TRIP_KEY,
+            "versions",
+            F.col("first.tip_amount").alias("first_tip"),
+            F.col("latest.tip_amount").alias("latest_tip"),
+            F.col("first.total_amount").alias("first_total"),
+            F.col("latest.total_amount").alias("latest_total"),
+            (F.col("latest.total_amount") - F.col("first.total_amount")).alias("total_change"),
+        )
+    )
+
+
+TRIPS_CORRECTION_AUDIT_SQL = """
+WITH v AS (SELECT DISTINCT trip_id, ingested_at, tip_amount, total_amount FROM trips)
+SELECT trip_id, CAST(count(*) AS BIGINT) AS versions,
+       arg_min(tip_amount, ingested_at) AS first_tip, arg_max(tip_amount, ingested_at) AS latest_tip,
+       arg_min(total_amount, ingested_at) AS first_total, arg_max(total_amount, ingested_at) AS latest_total,
+       arg_max(total_amount, ingested_at) - arg_min(total_amount, ingested_at) AS total_change
+FROM v GROUP BY trip_id HAVING count(*) > 1
+"""
+
+
+def correction_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return correction_audit(read_table(spark, folder, "trips"))

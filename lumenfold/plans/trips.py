@@ -51,7 +51,8 @@ def _zones(zones: DataFrame, id_name: str, *cols: str) -> DataFrame:
     )
 
 
-def hour_of_day(trips: DataFrame) -> F.Column:
+def hour_of_day() -> F.Column:
+    """Wall-clock hour (0-23) of the pickup; zone-less timestamps need no conversion."""
     return F.hour("tpep_pickup_datetime").alias("hour_of_day")
 
 
@@ -102,7 +103,7 @@ ORDER BY total_trips DESC
 def by_hour(trips: DataFrame) -> DataFrame:
     """Pickups per wall-clock hour of day, busiest first."""
     return (
-        trips.groupBy(hour_of_day(trips)).agg(F.count(F.lit(1)).alias("total_trips")).orderBy(F.desc("total_trips"))
+        trips.groupBy(hour_of_day()).agg(F.count(F.lit(1)).alias("total_trips")).orderBy(F.desc("total_trips"))
     )
 
 
@@ -145,7 +146,7 @@ SELECT trip_distance >= 30 AS is_long, CAST(count(*) AS BIGINT) AS count FROM tr
 def by_hour_length(trips: DataFrame, threshold: float = LONG_TRIP_MILES) -> DataFrame:
     """Pickups per hour of day and long/short class, busiest first."""
     return (
-        trips.groupBy(hour_of_day(trips), is_long(threshold))
+        trips.groupBy(hour_of_day(), is_long(threshold))
         .agg(F.count(F.lit(1)).alias("total_trips"))
         .orderBy(F.desc("total_trips"))
     )
@@ -642,3 +643,25 @@ FROM trips GROUP BY 1
 
 def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     return late_arrivals(_trips(spark, folder))
+
+
+def tip_share_by_payment(trips: DataFrame) -> DataFrame:
+    """Per payment type: rows with a positive fare, and their mean tip as a share of the fare.
+
+    Refunds and zero fares are left out of the mean, which would otherwise divide by zero or
+    flip the sign of the share.
+    """
+    paid = trips.where(F.col("fare_amount") > 0)
+    return paid.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("paid_trips"), F.avg(F.col("tip_amount") / F.col("fare_amount")).alias("tip_share")
+    )
+
+
+TRIPS_TIP_SHARE_BY_PAYMENT_SQL = """
+SELECT payment_type, CAST(count(*) AS BIGINT) AS paid_trips, avg(tip_amount / fare_amount) AS tip_share
+FROM trips WHERE fare_amount > 0 GROUP BY payment_type
+"""
+
+
+def tip_share_by_payment_job(spark: SparkSession, folder: str) -> DataFrame:
+    return tip_share_by_payment(_trips(spark, folder))
