@@ -446,28 +446,33 @@ def zone_list_outer(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Matched pairs, plus each basket none of whose ids is a zone (NULL zone), plus each zone in
     no basket (NULL basket). Unmatched elements of a basket that has a match add nothing.
 
-    The trips are read once: distinct members are tagged with their zone record and folded to
-    one row per basket holding its matched zone records. That table is bounded by pickup zones
-    x hours (and each list by the zone lookup's size), whatever the trip volume, so it is
-    checkpointed and both remaining branches read it instead of re-scanning the trips.
+    The trips are read once: their distinct (basket, drop-off id) members, tagged with the
+    matching zone record, are checkpointed. That table is bounded by pickup zones x hours x
+    drop-off ids, whatever the trip volume, and the three branches (matched pairs, baskets
+    without a match, zones without a basket) read it with hash aggregates instead of
+    re-scanning the trips.
     """
     z = zones.select("location_id", "zone")
     lookup = bounded_broadcast(
         z.select(F.col("location_id").alias("do_location_id"), "location_id", "zone"), ZONE_BROADCAST_ROWS
     )
-    tagged = _basket_dropoffs(trips).join(lookup, "do_location_id", "left")
-    zone_record = F.struct("location_id", "zone")
-    baskets = (
+    tagged = _basket_dropoffs(trips).join(lookup, "do_location_id", "left").checkpoint(eager=True)
+    matched = tagged.where(F.col("location_id").isNotNull())
+    basket = F.struct("pu_location_id", "hour_start").alias("basket")
+    zone_record = F.struct("location_id", "zone").alias("zone")
+    lonely_baskets = (
         tagged.groupBy("pu_location_id", "hour_start")
-        .agg(F.collect_set(F.when(F.col("location_id").isNotNull(), zone_record)).alias("matches"))
-        .checkpoint(eager=True)
+        .agg(F.max(F.col("location_id").isNotNull()).alias("any_match"))
+        .where(~F.col("any_match"))
     )
-    basket = F.struct("pu_location_id", "hour_start").alias("basket")
-    pairs = baskets.select(basket, F.explode_outer("matches").alias("zone"))
-    used = baskets.select(F.explode("matches.location_id").alias("location_id")).distinct()
-    lonely_zones = z.join(used, "location_id", "left_anti")
+    lonely_zones = z.join(matched.select("location_id").distinct(), "location_id", "left_anti")
     null_basket = F.lit(None).cast("struct<pu_location_id:int,hour_start:timestamp_ntz>").alias("basket")
-    return pairs.unionByName(lonely_zones.select(null_basket, zone_record.alias("zone")))
+    null_zone = F.lit(None).cast("struct<location_id:int,zone:string>").alias("zone")
+    return (
+        matched.select(basket, zone_record)
+        .unionByName(lonely_baskets.select(basket, null_zone))
+        .unionByName(lonely_zones.select(null_basket, zone_record))
+    )
 
 
 TRIPS_ZONE_LIST_OUTER_SQL = """

@@ -38,6 +38,38 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/lumenfold/{label}-{uuid.uuid4().hex[:12]}"
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Runtime SQL settings sized for ``input_bytes`` of input on ``cores`` executor cores.
+
+    Shuffles start with one partition per ~256 MB of input (at least two per core) and adaptive
+    execution coalesces the small ones, splits skewed join and rebalance partitions, and picks
+    broadcast joins from runtime sizes. Scans split files into ~256 MB pieces.
+    """
+    wanted = -(-int(input_bytes) // TARGET_PARTITION_BYTES)
+    partitions = max(2 * int(cores), min(MAX_SHUFFLE_PARTITIONS, wanted))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int | None = None) -> dict[str, str]:
+    """Set :func:`scale_settings` on the session (cores default to its default parallelism)."""
+    settings = scale_settings(input_bytes, cores or spark.sparkContext.defaultParallelism)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
 

@@ -70,6 +70,16 @@ def test_bounded_broadcast_falls_back_when_too_large(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_scale_settings_size_shuffles_from_input():
+    from lumenfold.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    small = scale_settings(10 * 1024**2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    hundred_tb = scale_settings(100 * 1024**4, cores=8000)
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == min(MAX_SHUFFLE_PARTITIONS, 100 * 1024**4 // (256 * 1024**2))
+
+
 def test_latest_per_key_is_a_partial_aggregate(spark, folder):
     from lumenfold.operators.upsert import latest_per_key
 
