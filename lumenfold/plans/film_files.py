@@ -64,7 +64,7 @@ def good_comedies(movies: DataFrame, genre: str = "Comedy", min_rating: float =
 def export_good_comedies(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read film JSON with inferred types, keep good comedies, overwrite ``target`` as sorted JSON.
 
-    Returns the written rows as read back, in the contract's column order.
+    Returns the written rows as read back, as (title, rating, release).
     """
     movies = files.read_json(spark, source)
     files.write(good_comedies(movies), target, "json", "overwrite")

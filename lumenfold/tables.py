@@ -1,7 +1,7 @@
 """Table names, declared schemas and the loader for the Parquet data folder.
 
 A data folder holds one Parquet file (or folder) per table, named ``<table>.parquet``.
-The declared schemas below are the contracts that readers of text formats (JSON, CSV,
+The declared schemas below are what readers of text formats (JSON, CSV,
 JDBC) bind to, so every format yields the same column types as the Parquet copy.
 """
 
