@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import parse_release_date
-from lumenfold.functions.text import word_tokens
+from lumenfold.functions.text import first_token, has_word, word_count
 from lumenfold.operators.ordering import top_k, with_position
 from lumenfold.tables import read_table
 
@@ -191,13 +191,15 @@ FROM movies
 
 
 def title_words(movies: DataFrame) -> DataFrame:
-    """Per title: word count, first token and whether the word "The" occurs (Java split rules)."""
-    tokens = word_tokens("title")
+    """Per title: word count, first token and whether the word "The" occurs (Java split rules).
+
+    Computed with regular-expression counts and matches, never materialising the token array.
+    """
     return movies.select(
         "title",
-        F.size(tokens).cast("int").alias("word_count"),
-        F.get(tokens, 0).alias("first_token"),
-        F.array_contains(tokens, "The").alias("has_the"),
+        word_count("title").alias("word_count"),
+        first_token("title").alias("first_token"),
+        has_word("title", "The").alias("has_the"),
     )
 
 

@@ -27,6 +27,23 @@ def test_word_tokens_follow_java_split_rules(spark):
     assert got[None] == (None, None)
 
 
+def test_array_free_token_helpers_equal_the_token_array(spark):
+    values = ["", " ", " a", "a ", "a\tb\n c", "The end", "Theory The", "x The", "the", "\f", " The", None]
+    df = _one_col(spark, values)
+    tokens = text.word_tokens("v")
+    rows = df.select(
+        F.size(tokens).alias("n_arr"), text.word_count("v").alias("n"),
+        F.get(tokens, 0).alias("first_arr"), text.first_token("v").alias("first"),
+        F.array_contains(tokens, "The").alias("the_arr"), text.has_word("v", "The").alias("the"),
+        "v",
+    ).collect()
+    for r in rows:
+        if r.v is None:
+            assert (r.n, r.first, r.the) == (None, None, None)
+            continue
+        assert (r.n, r.first, r.the) == (r.n_arr, r.first_arr, r.the_arr), r.v
+
+
 def test_word_count_udf_equals_native_on_titles(spark, folder):
     from lumenfold.tables import read_table
 
