@@ -39,11 +39,17 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], version: str) -> Da
     )
 
 
-def merge_newer(current: DataFrame, incoming: DataFrame, keys: str | Sequence[str], version: str) -> DataFrame:
-    """Stored rows updated by strictly newer incoming versions, plus incoming rows for new keys."""
+def merge_newer(
+    current: DataFrame, incoming: DataFrame, keys: str | Sequence[str], version: str, incoming_unique: bool = False
+) -> DataFrame:
+    """Stored rows updated by strictly newer incoming versions, plus incoming rows for new keys.
+
+    ``incoming_unique=True`` skips reducing the incoming rows to one per key, for inputs that
+    already hold at most one row per key (such as an aggregation's output).
+    """
     cols = current.columns
     ks = _keys(keys)
-    inc = latest_per_key(incoming.select(*cols), ks, version)
+    inc = incoming.select(*cols) if incoming_unique else latest_per_key(incoming.select(*cols), ks, version)
     on = [F.col(f"c.{k}") == F.col(f"i.{k}") for k in ks]
     joined = current.alias("c").join(inc.alias("i"), on, "full")
     missing = F.col(f"c.{ks[0]}").isNull()
@@ -80,11 +86,13 @@ def upsert(
     keys: str | Sequence[str],
     version: str,
     slice_of: Column | None = None,
+    incoming_unique: bool = False,
 ) -> None:
     """Merge ``incoming`` into the keyed table at ``path``, creating it on first use.
 
     ``slice_of`` must be a function of the key columns only (default: :func:`key_range` of the
-    single key), so a key always lives in one slice.
+    single key), so a key always lives in one slice. ``incoming_unique`` declares that
+    ``incoming`` holds at most one row per key (see :func:`merge_newer`).
     """
     ks = _keys(keys)
     cols = incoming.columns
@@ -105,13 +113,14 @@ def upsert(
         )
 
     if not _table_exists(spark, path):
-        writer(latest_per_key(incoming, ks, version).select(*cols, sliced)).parquet(path)
+        fresh = incoming if incoming_unique else latest_per_key(incoming, ks, version)
+        writer(fresh.select(*cols, sliced)).parquet(path)
         return
     batch = incoming.select(*cols, sliced)
     touched = batch.select(SLICE_COLUMN).distinct()
     # A semi join on the partition column lets dynamic partition pruning skip untouched slices.
     current = spark.read.parquet(path).join(touched, SLICE_COLUMN, "left_semi").select(*cols)
-    merged = merge_newer(current, batch.select(*cols), ks, version).select(*cols, sliced)
+    merged = merge_newer(current, batch.select(*cols), ks, version, incoming_unique).select(*cols, sliced)
     # Dynamic overwrite stages new files and swaps the touched slice folders only when the whole
     # job commits, after every task has finished reading them; a lost executor re-reads intact
     # files, and a failed job leaves the table as it was before this batch.

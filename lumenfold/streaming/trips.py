@@ -47,13 +47,15 @@ def distinct_zone_hour_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def _upsert_once(batch: DataFrame, path: str, keys, version: str, slice_of: F.Column | None) -> None:
+def _upsert_once(
+    batch: DataFrame, path: str, keys, version: str, slice_of: F.Column | None, unique: bool = False
+) -> None:
     """Merge one micro-batch, computing it once: the upsert reads the batch twice (the slices it
     touches and the rows themselves), and without persisting, the batch's stateful operators
     would run twice."""
     batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        U.upsert(batch.sparkSession, path, batch, keys, version, slice_of)
+        U.upsert(batch.sparkSession, path, batch, keys, version, slice_of, incoming_unique=unique)
     finally:
         batch.unpersist()
 
@@ -75,7 +77,8 @@ def start_zone_counts(
     counts = distinct_zone_hour_counts(trip_stream(spark, source, files_per_batch))
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        _upsert_once(batch, sink, ["pu_location_id", "window_start"], "trips", _hour_slice())
+        # Update mode emits at most one row per (zone, hour) per batch.
+        _upsert_once(batch, sink, ["pu_location_id", "window_start"], "trips", _hour_slice(), unique=True)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
