@@ -116,7 +116,9 @@ JOIN (SELECT emp_no, max(salary) AS max_salary FROM salaries GROUP BY emp_no) m
 
 
 def never_managers(employees: DataFrame, dept_manager: DataFrame) -> DataFrame:
-    return employees.join(dept_manager.select("emp_no"), "emp_no", "left_anti")
+    """Employees in no manager row. The filter side is reduced to distinct keys first (free: it
+    is the shuffle the join needs anyway), so a repeated key is collapsed map-side."""
+    return employees.join(dept_manager.select("emp_no").distinct(), "emp_no", "left_anti")
 
 
 HR_NEVER_MANAGERS_SQL = """
@@ -211,8 +213,9 @@ SELECT * FROM salaries s WHERE NOT EXISTS (SELECT 1 FROM employees e WHERE e.emp
 
 
 def employees_with_title(employees: DataFrame, titles: DataFrame, title: str = "Manager") -> DataFrame:
-    """Employees who ever held ``title`` (exact text), each once (a semi join)."""
-    return employees.join(titles.where(F.col("title") == title).select("emp_no"), "emp_no", "left_semi")
+    """Employees who ever held ``title`` (exact text), each once (a semi join on distinct keys)."""
+    holders = titles.where(F.col("title") == title).select("emp_no").distinct()
+    return employees.join(holders, "emp_no", "left_semi")
 
 
 HR_EMPLOYEES_WITH_TITLE_SQL = """
@@ -221,10 +224,23 @@ SELECT * FROM employees e WHERE EXISTS (SELECT 1 FROM titles t WHERE t.emp_no =
 
 
 def employee_salary_rows(employees: DataFrame, salaries: DataFrame) -> DataFrame:
-    """Every employee with each salary row; employees without any keep one row of NULLs."""
-    return employees.select("emp_no", "last_name", "hire_date").join(salaries, "emp_no", "left").select(
-        "emp_no", "last_name", "hire_date", "salary", "from_date", "to_date"
+    """Every employee with each salary row; employees without any keep one row of NULLs.
+
+    Written as an inner join plus the employees with no salary (an anti join against distinct
+    salary keys) rather than a left outer join: adaptive execution can split a hot key on either
+    side of an inner join, but only on the preserved side of an outer join, and here the side
+    that can be hot is the salaries.
+    """
+    people = employees.select("emp_no", "last_name", "hire_date")
+    cols = ["emp_no", "last_name", "hire_date", "salary", "from_date", "to_date"]
+    paid = people.join(salaries, "emp_no").select(*cols)
+    unpaid = people.join(salaries.select("emp_no").distinct(), "emp_no", "left_anti").select(
+        "emp_no", "last_name", "hire_date",
+        F.lit(None).cast("int").alias("salary"),
+        F.lit(None).cast("date").alias("from_date"),
+        F.lit(None).cast("date").alias("to_date"),
     )
+    return paid.unionByName(unpaid)
 
 
 HR_EMPLOYEE_SALARY_ROWS_SQL = """
@@ -253,14 +269,19 @@ SELECT dept_no, string_agg(title, ', ' ORDER BY title) AS titles FROM p GROUP BY
 """
 
 
+def _salary_rows_of_known(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """(emp_no, k): salary rows per employee present in ``employees``, counted before the join
+    so an employee with very many rows is reduced map-side to one row."""
+    counts = salaries.groupBy("emp_no").agg(F.count(F.lit(1)).cast("int").alias("k"))
+    return counts.join(employees.select("emp_no"), "emp_no", "left_semi")
+
+
 def service_years(employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """One row per counted service year n = 1..k, k being the employee's salary rows.
 
     Expanded in a single pass with ``sequence``; a recursive CTE would need one round per year.
     """
-    counts = salaries.join(employees.select("emp_no"), "emp_no", "left_semi").groupBy("emp_no").agg(
-        F.count(F.lit(1)).cast("int").alias("k")
-    )
+    counts = _salary_rows_of_known(employees, salaries)
     return counts.select("emp_no", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("service_year"))
 
 
@@ -276,10 +297,7 @@ SELECT emp_no, service_year FROM years
 
 def service_years_recursive(spark: SparkSession, employees: DataFrame, salaries: DataFrame) -> DataFrame:
     """The same expansion as a recursive CTE, one recursion round per service year."""
-    counts = salaries.join(employees.select("emp_no"), "emp_no", "left_semi").groupBy("emp_no").agg(
-        F.count(F.lit(1)).cast("int").alias("k")
-    )
-    return spark.sql(SERVICE_YEARS_RECURSIVE_SQL, counts=counts)
+    return spark.sql(SERVICE_YEARS_RECURSIVE_SQL, counts=_salary_rows_of_known(employees, salaries))
 
 
 HR_SERVICE_YEARS_SQL = """

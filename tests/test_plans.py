@@ -70,6 +70,13 @@ def test_bounded_broadcast_falls_back_when_too_large(spark, folder):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_hot_keys_meet_only_splittable_joins(spark, folder):
+    # The salary side may hold a hot employee: it must meet an inner join (splittable on both
+    # sides by adaptive execution) or an aggregate, never the non-preserved side of an outer join.
+    p = plan(hr.employee_salary_rows_job(spark, folder))
+    assert "LeftOuter" not in p and "RightOuter" not in p
+
+
 def test_scale_settings_size_shuffles_from_input():
     from lumenfold.session import MAX_SHUFFLE_PARTITIONS, scale_settings
 
