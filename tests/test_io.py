@@ -109,8 +109,13 @@ def test_parse_policies(spark, scratch):
     assert [r.imdb_rating for r in good if r.title == "Good"] == ["7.0"]
     for bad in (r for r in keep if r.corrupt_record is not None):
         assert (bad.title, bad.release_date, bad.imdb_rating, bad.us_gross) == (None, None, None, None)
+    malformed = feed.read_with_policy(spark, path, "keep").where(F.col("corrupt_record").isNotNull())
+    assert malformed.count() == 7
     drop = feed.read_with_policy(spark, path, "drop").collect()
     assert sorted(r.title for r in drop) == ["Good", "Text rating"]
+    # The verdict does not depend on which columns a query reads.
+    assert feed.read_with_policy(spark, path, "drop").select("title").count() == 2
+    assert feed.read_with_policy(spark, path, "keep").where(F.col("title").isNotNull()).select("title").count() == 2
     with pytest.raises(Exception, match="(?i)malformed"):
         feed.read_with_policy(spark, path, "fail").collect()
 
@@ -121,6 +126,7 @@ def test_lenient_read_of_compressed_lines(spark, scratch):
     assert "Single quoted" in titles and "Truncated" not in titles and "Trailing comma" not in titles
     strict = feed.read_with_policy(spark, _feed_file(scratch), "drop").count()
     assert len(lenient) >= strict
+    assert feed.read_lenient(spark, _feed_file(scratch, compressed=True)).count() == len(lenient)
 
 
 def test_zone_csv_keeps_text_exactly(spark, scratch):
