@@ -113,11 +113,16 @@ def non_usa(cars: DataFrame) -> DataFrame:
 CARS_NON_USA_SQL = "SELECT * FROM cars WHERE origin IS NOT NULL AND origin <> 'USA'"
 
 
-def union_distinct(cars: DataFrame) -> DataFrame:
-    """Japanese cars appended positionally to four-cylinder cars, duplicates removed."""
+def union_distinct(cars: DataFrame, by_name: bool = False) -> DataFrame:
+    """Four-cylinder cars appended to Japanese cars, duplicates removed.
+
+    The append is positional by default (columns must line up in order); ``by_name=True``
+    matches columns by name instead, for selections whose column order differs.
+    """
     japanese = cars.where(F.col("origin") == "Japan")
     four_cylinder = cars.where(F.col("cylinders") == 4)
-    return japanese.union(four_cylinder).distinct()
+    appended = japanese.unionByName(four_cylinder) if by_name else japanese.union(four_cylinder)
+    return appended.distinct()
 
 
 CARS_UNION_DISTINCT_SQL = """

@@ -126,8 +126,14 @@ SELECT * FROM employees e WHERE NOT EXISTS (SELECT 1 FROM dept_manager m WHERE m
 """
 
 
-def top_paid_titles(employees: DataFrame, salaries: DataFrame, titles: DataFrame, k: int = 10) -> DataFrame:
-    """Every title held by the ``k`` best-paid employees, with the latest end date per title."""
+def top_paid_titles(
+    employees: DataFrame, salaries: DataFrame, titles: DataFrame, k: int = 10, latest_only: bool = False
+) -> DataFrame:
+    """Every title held by the ``k`` best-paid employees, with the latest end date per title.
+
+    ``latest_only=True`` keeps one row per employee instead: the title with the latest end date
+    (the smallest title on ties).
+    """
     leaders = (
         max_salary(employees, salaries)
         .select("emp_no", "max_salary")
@@ -135,11 +141,18 @@ def top_paid_titles(employees: DataFrame, salaries: DataFrame, titles: DataFrame
         .limit(k)
     )
     # ``leaders`` holds at most k rows, so broadcasting it is bounded by construction.
-    return (
+    per_title = (
         titles.join(F.broadcast(leaders), "emp_no")
         .groupBy("emp_no", "max_salary", "title")
         .agg(F.max("to_date").alias("to_date"))
     )
+    if not latest_only:
+        return per_title
+    day = F.datediff(F.col("to_date"), F.lit(dt.date(1970, 1, 1)))
+    pick = F.min(F.struct((-day).alias("neg_day"), "title", "to_date")).alias("pick")
+    return per_title.groupBy("emp_no", "max_salary").agg(pick).select(
+        "emp_no", "max_salary", F.col("pick.title").alias("title"), F.col("pick.to_date").alias("to_date")
+    )
 
 
 HR_TOP_PAID_TITLES_SQL = """

@@ -60,15 +60,18 @@ def is_long(threshold: float = LONG_TRIP_MILES) -> F.Column:
     return (F.col("trip_distance") >= F.lit(threshold)).alias("is_long")
 
 
-def pickups_by_zone(trips: DataFrame, zones: DataFrame, limit: int | None = None) -> DataFrame:
-    """Pickups per pickup zone id with the zone's borough and name, busiest first.
+def pickups_by_zone(
+    trips: DataFrame, zones: DataFrame, limit: int | None = None, location: str = "pu_location_id"
+) -> DataFrame:
+    """Trips per zone id of ``location`` (pickups by default, ``do_location_id`` for drop-offs)
+    with the zone's borough and name, busiest first, optionally only the ``limit`` busiest.
 
     Ids without a zone row drop out; zones are never merged by name, since names repeat.
     """
-    counts = trips.groupBy("pu_location_id").agg(F.count(F.lit(1)).alias("total_trips"))
+    counts = trips.groupBy(location).agg(F.count(F.lit(1)).alias("total_trips"))
     out = (
-        counts.join(_zones(zones, "pu_location_id", "borough", "zone"), "pu_location_id")
-        .select("pu_location_id", "total_trips", "borough", "zone")
+        counts.join(_zones(zones, location, "borough", "zone"), location)
+        .select(location, "total_trips", "borough", "zone")
         .orderBy(F.desc("total_trips"))
     )
     return out.limit(limit) if limit is not None else out

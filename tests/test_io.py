@@ -184,6 +184,18 @@ def test_jdbc_transfer_and_parallel_ranges(spark, scratch):
     assert _multiset(spark.table("employees")) == _multiset(read_table(spark, SF, "employees"))
 
 
+def test_jdbc_transfer_copies_into_the_warehouse_repeatably(spark, scratch):
+    url, log = _derby(scratch, "hr_copy")
+    spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", log)
+    hr_store.load_hr_database(spark, SF, url, driver=DERBY, tables=["departments", "titles"], text_as_varchar=False)
+    for _ in range(2):
+        counts = hr_store.tables_transfer(spark, url, ["departments", "titles"], driver=DERBY, copy_to_warehouse=True)
+        assert {r.table_name: r.row_count for r in counts.collect()}["titles"] == read_table(spark, SF, "titles").count()
+    copied = spark.table(f"{hr_store.HR_DATABASE}.titles")
+    assert dict(copied.dtypes)["from_date"] == "date"
+    assert _multiset(copied) == _multiset(read_table(spark, SF, "titles"))
+
+
 def test_dept_summary_round_trip(spark, scratch):
     url, log = _derby(scratch, "summary")
     spark.sparkContext._jvm.java.lang.System.setProperty("derby.stream.error.file", log)

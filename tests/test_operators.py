@@ -193,6 +193,29 @@ def test_zone_list_outer_pads_only_unmatched_baskets(spark):
     assert got == sorted([(1, 10), (2, None), (None, 20)], key=repr)
 
 
+def test_options_of_the_analyses(spark, folder):
+    from lumenfold.plans import cars
+    from lumenfold.tables import read_table
+
+    c = read_table(spark, folder, "cars")
+    assert sorted(map(tuple, cars.union_distinct(c, by_name=True).collect()), key=repr) == sorted(
+        map(tuple, cars.union_distinct(c).collect()), key=repr)
+    t, z = read_table(spark, folder, "trips"), read_table(spark, folder, "taxi_zones")
+    top3 = trips.pickups_by_zone(t, z, limit=3, location="do_location_id").collect()
+    assert len(top3) == 3 and top3[0].total_trips >= top3[-1].total_trips
+    brute = t.groupBy("do_location_id").count().join(z.select(F.col("location_id").alias("do_location_id")),
+                                                     "do_location_id").orderBy(F.desc("count")).first()
+    assert top3[0].total_trips == brute["count"]
+    e, s, ti = (read_table(spark, folder, n) for n in ("employees", "salaries", "titles"))
+    latest = hr.top_paid_titles(e, s, ti, latest_only=True).collect()
+    every = hr.top_paid_titles(e, s, ti).collect()
+    assert len({r.emp_no for r in latest}) == len(latest) == len({r.emp_no for r in every})
+    for r in latest:
+        mine = [x for x in every if x.emp_no == r.emp_no]
+        best = max((x.to_date for x in mine if x.to_date is not None), default=None)
+        assert r.to_date == best
+
+
 def test_window_free_latest_title_matches_window(spark):
     rows = [(1, "B", dt.date(2000, 1, 1), None), (1, "A", dt.date(2000, 1, 1), dt.date(9999, 1, 1)),
             (1, "C", dt.date(1999, 1, 1), None), (2, "Z", dt.date(1998, 1, 1), None)]
