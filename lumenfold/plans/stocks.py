@@ -7,7 +7,9 @@ is computed from an explicit date, never from file or partition order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import parse_month_day_year
@@ -160,16 +162,10 @@ def records_by_symbol_job(spark: SparkSession, folder: str) -> DataFrame:
     return records_by_symbol(_prices(spark, folder))
 
 
-def monthly_returns(prices: DataFrame) -> DataFrame:
-    """Month-over-month return of each symbol: price / previous month's price - 1.
-
-    Each month is joined to the month before it on a computed key, ``add_months(month, 1)``,
-    an equi-join on (symbol, month) instead of a window over a whole symbol's history. Months
-    whose price is ambiguous (two different prices) or missing are left out, and so are
-    returns from a zero price.
-    """
+def _unambiguous_months(prices: DataFrame) -> DataFrame:
+    """(symbol, trade_month, price) for months with exactly one distinct non-NULL price."""
     dated = _dated(prices).where(F.col("day").isNotNull() & F.col("price").isNotNull())
-    monthly = (
+    return (
         dated.select("symbol", F.trunc("day", "month").alias("trade_month"), "price")
         .distinct()
         .groupBy("symbol", "trade_month")
@@ -177,6 +173,67 @@ def monthly_returns(prices: DataFrame) -> DataFrame:
         .where(F.col("n") == 1)
         .drop("n")
     )
+
+
+def drawdowns(prices: DataFrame) -> DataFrame:
+    """Per symbol, the largest fall from a running peak: peak month and price, trough month and
+    price, and the drawdown ``trough / peak - 1`` (0 when the price never fell).
+
+    The running peak is a window over each symbol's months in date order. The series is first
+    reduced to one unambiguous price per month, so a window partition holds at most one row per
+    calendar month, however many rows the feed repeats. Ties go to the earliest months; symbols
+    whose peak price is not positive get no drawdown.
+    """
+    monthly = _unambiguous_months(prices)
+    day_number = F.datediff(F.col("trade_month"), F.lit(dt.date(1970, 1, 1)))
+    upto = Window.partitionBy("symbol").orderBy("trade_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Highest price so far; on equal prices the earliest month (largest negated day number).
+    peak = F.max(F.struct(F.col("price").alias("price"), (-day_number).alias("neg_day"))).over(upto)
+    with_peak = monthly.select("symbol", "trade_month", "price", peak.alias("peak"))
+    falls = with_peak.where(F.col("peak.price") > 0).select(
+        "symbol",
+        F.date_add(F.lit(dt.date(1970, 1, 1)), -F.col("peak.neg_day")).alias("peak_month"),
+        F.col("peak.price").alias("peak_price"),
+        F.col("trade_month").alias("trough_month"),
+        F.col("price").alias("trough_price"),
+        (F.col("price") / F.col("peak.price") - F.lit(1.0)).alias("drawdown"),
+    )
+    deepest = F.min(F.struct("drawdown", "trough_month", "peak_month", "peak_price", "trough_price"))
+    return falls.groupBy("symbol").agg(deepest.alias("d")).select(
+        "symbol", "d.peak_month", "d.peak_price", "d.trough_month", "d.trough_price",
+        F.col("d.drawdown").alias("max_drawdown"),
+    )
+
+
+STOCK_DRAWDOWNS_SQL = f"""
+WITH d AS (SELECT DISTINCT symbol, date_trunc('month', {_DUCK_DAY}) AS m, price FROM stock_prices
+           WHERE {_DUCK_DAY} IS NOT NULL AND price IS NOT NULL),
+u AS (SELECT symbol, CAST(m AS DATE) AS m, min(price) AS price FROM d GROUP BY 1, 2 HAVING count(*) = 1),
+p AS (SELECT symbol, m, price,
+             max(price) OVER (PARTITION BY symbol ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+      FROM u),
+f AS (SELECT p.symbol, p.m AS trough_month, p.price AS trough_price, p.peak AS peak_price,
+             (SELECT min(q.m) FROM u q WHERE q.symbol = p.symbol AND q.m <= p.m AND q.price = p.peak) AS peak_month,
+             p.price / p.peak - 1 AS drawdown
+      FROM p WHERE p.peak > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY drawdown, trough_month) AS rn FROM f)
+SELECT symbol, peak_month, peak_price, trough_month, trough_price, drawdown AS max_drawdown FROM r WHERE rn = 1
+"""
+
+
+def drawdowns_job(spark: SparkSession, folder: str) -> DataFrame:
+    return drawdowns(_prices(spark, folder))
+
+
+def monthly_returns(prices: DataFrame) -> DataFrame:
+    """Month-over-month return of each symbol: price / previous month's price - 1.
+
+    Each month is joined to the month before it on a computed key, ``add_months(month, 1)``,
+    an equi-join on (symbol, month) instead of a window over a whole symbol's history. Months
+    whose price is ambiguous (two different prices) or missing are left out, and so are
+    returns from a zero price.
+    """
+    monthly = _unambiguous_months(prices)
     previous = monthly.select(
         "symbol", F.add_months("trade_month", 1).alias("trade_month"), F.col("price").alias("prev_price")
     )
