@@ -258,6 +258,19 @@ def test_streams_restart_without_loss_or_double_counting(spark, scratch):
     assert _multiset(S.read_latest_state(spark, state_table)) == _multiset(expected_state)
 
 
+def test_runner_lists_and_runs_analyses(spark, scratch, capsys):
+    from lumenfold.__main__ import discover, main
+
+    jobs = discover()
+    assert "trips.pickups_by_zone" in jobs and "hr.max_salary" in jobs and len(jobs) > 80
+    assert main(["list"], spark) == 0
+    assert "movies.top_grossing" in capsys.readouterr().out
+    out = os.path.join(scratch, "top")
+    assert main(["run", "movies.top_grossing", SF, out], spark) == 0
+    assert spark.read.parquet(out).count() == 10
+    assert main(["run", "no.such", SF, out], spark) == 2
+
+
 def test_command_line_jobs_check_arguments(capsys):
     assert film_files.main(["only-one"]) == 2
     assert pooling_export.main(["a", "b"]) == 2
