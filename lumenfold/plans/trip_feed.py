@@ -89,23 +89,26 @@ def ingest_validated(
     valid_path: str,
     quarantine_path: str,
     ddl: str = TRIPS_DDL,
+    replace: bool = False,
 ) -> DataFrame:
     """Check the schema, de-duplicate, validate, and write valid rows partitioned by pickup date.
 
     Invalid rows go to ``quarantine_path`` with their reason. The classified rows are persisted
     (memory, spilling to disk) so both writes share one scan and one de-duplication shuffle; a
-    lost executor recomputes its part from the lineage. Returns the valid table read back.
+    lost executor recomputes its part from the lineage. Existing output folders make the job
+    fail unless ``replace`` is set. Returns the valid table read back.
     """
     check_schema(spark, trips_path, ddl)
     trips = spark.read.schema(ddl).parquet(trips_path)
+    mode = "overwrite" if replace else "errorifexists"
     classified = classify(trips, zones).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         dated = valid.withColumn("pickup_date", F.to_date("tpep_pickup_datetime"))
         # Rebalance by date: adaptive execution sizes the tasks per date (splitting a busy day,
         # merging quiet ones), so each date folder gets a few files rather than one per task.
-        dated.hint("rebalance", "pickup_date").write.mode("overwrite").partitionBy("pickup_date").parquet(valid_path)
-        classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        dated.hint("rebalance", "pickup_date").write.mode(mode).partitionBy("pickup_date").parquet(valid_path)
+        classified.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
     finally:
         classified.unpersist()
     return spark.read.parquet(valid_path).select(*trips.columns, "pickup_date")

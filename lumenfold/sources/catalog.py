@@ -39,13 +39,14 @@ def save_managed(df: DataFrame, database: str, table: str) -> str:
     return name
 
 
-def create_external_csv(df: DataFrame, database: str, table: str, path: str) -> str:
+def create_external_csv(df: DataFrame, database: str, table: str, path: str, replace: bool = False) -> str:
     """Write ``df`` as headed CSV at ``path`` and register an external table over those files.
 
     Dropping an external table removes only its catalog entry; the files at ``path`` remain.
+    Existing files at ``path`` make this fail unless ``replace`` is set.
     """
     spark = df.sparkSession
-    files.write(df, path, "csv", "overwrite")
+    files.write(df, path, "csv", "overwrite" if replace else "errorifexists")
     name = f"{_quote(database)}.{_quote(table)}"
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     read_options = {**files.CSV_ROUND_TRIP_OPTIONS, **files.CSV_READ_ONLY_OPTIONS}

@@ -146,9 +146,11 @@ def test_catalog_tables_repeatable_and_external_files_survive(spark, scratch):
     departments = read_table(spark, SF, "departments")
     before = spark.catalog.currentDatabase()
     external = os.path.join(scratch, "departments_csv")
-    for _ in range(2):
-        managed = hr_store.catalog_tables(spark, departments, "lumenfold_test_hr", external)
+    for run in range(2):
+        managed = hr_store.catalog_tables(spark, departments, "lumenfold_test_hr", external, replace_external=run > 0)
         assert managed.count() == departments.count()
+    with pytest.raises(AnalysisException):
+        hr_store.catalog_tables(spark, departments, "lumenfold_test_hr", external)
     assert spark.catalog.currentDatabase() == before
     assert spark.table("lumenfold_test_hr.departments_csv").count() == departments.count()
     spark.sql("DROP TABLE lumenfold_test_hr.departments_csv")
