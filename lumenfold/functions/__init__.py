@@ -1,0 +1 @@
+"""Column expressions: text, date/time and JSON (VARIANT) helpers, all JVM-side."""
