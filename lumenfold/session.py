@@ -1,4 +1,5 @@
-"""Session helpers: where jobs put the files they write, and the size check for broadcasts.
+"""Session helpers: where jobs put the files they write, shuffle and split sizing for the input
+at hand, and the size check that guards every broadcast.
 
 Jobs never pick a machine-local folder on their own. Output that has no path given by the
 caller goes below the shared folder the cluster names in ``spark.checkpoint.dir``; only a
