@@ -424,3 +424,48 @@ GROUP BY major_genre HAVING count(*) >= 10 ORDER BY avg_rating DESC, major_genre
 
 def best_rated_genres_job(spark: SparkSession, folder: str) -> DataFrame:
     return best_rated_genres(spark, _movies(spark, folder))
+
+
+# MPAA ratings, each given its own column by the genre/rating pivot, with the column name.
+MPAA_RATINGS = [("G", "g"), ("PG", "pg"), ("PG-13", "pg_13"), ("R", "r"), ("NC-17", "nc_17"), ("Not Rated", "not_rated")]
+OTHER_RATING = "other_or_missing"
+
+
+def genre_rating_pivot(movies: DataFrame) -> DataFrame:
+    """Films per genre (NULL its own row) with one count column per MPAA rating.
+
+    The pivot values are given, so Spark needs no extra job to discover them and the columns
+    are fixed; any other or missing rating is counted in ``other_or_missing``, so every film is
+    counted once and ``movies`` equals the sum of the rating columns.
+    """
+    known = [value for value, _ in MPAA_RATINGS]
+    rating = F.when(F.col("mpaa_rating").isin(known), F.col("mpaa_rating")).otherwise(F.lit(OTHER_RATING))
+    counts = (
+        movies.select("major_genre", rating.alias("rating"))
+        .groupBy("major_genre")
+        .pivot("rating", [*known, OTHER_RATING])
+        .count()
+    )
+    columns = [F.coalesce(F.col(f"`{value}`"), F.lit(0)).cast("bigint").alias(name) for value, name in MPAA_RATINGS]
+    other = F.coalesce(F.col(OTHER_RATING), F.lit(0)).cast("bigint").alias(OTHER_RATING)
+    total = sum((F.coalesce(F.col(f"`{v}`"), F.lit(0)) for v in [*known, OTHER_RATING]), F.lit(0))
+    return counts.select("major_genre", total.cast("bigint").alias("movies"), *columns, other)
+
+
+MOVIES_GENRE_RATING_PIVOT_SQL = """
+SELECT major_genre, CAST(count(*) AS BIGINT) AS movies,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'G') AS BIGINT) AS g,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'PG') AS BIGINT) AS pg,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'PG-13') AS BIGINT) AS pg_13,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'R') AS BIGINT) AS r,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'NC-17') AS BIGINT) AS nc_17,
+       CAST(count(*) FILTER (WHERE mpaa_rating = 'Not Rated') AS BIGINT) AS not_rated,
+       CAST(count(*) FILTER (WHERE mpaa_rating IS NULL
+                             OR mpaa_rating NOT IN ('G', 'PG', 'PG-13', 'R', 'NC-17', 'Not Rated')) AS BIGINT)
+         AS other_or_missing
+FROM movies GROUP BY major_genre
+"""
+
+
+def genre_rating_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
+    return genre_rating_pivot(_movies(spark, folder))
