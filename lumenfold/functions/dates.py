@@ -8,6 +8,8 @@ zone-less epoch, so results do not depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,6 +80,15 @@ def round_half_up(x: Column) -> Column:
     return F.round(x, 0).cast("bigint")
 
 
+def ntz_literal(moment: dt.datetime) -> Column:
+    """A zone-less timestamp literal for a wall-clock ``moment``.
+
+    ``F.lit(datetime)`` makes a zoned timestamp through the local and session time zones, so
+    comparing it with a zone-less column would shift the bound; parsing the text does not.
+    """
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def truncate_to_hour(ts: Column | str) -> Column:
     """A zone-less timestamp cut to the start of its hour, as TIMESTAMP_NTZ in any session zone."""
     c = _col(ts)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lumenfold.functions.dates import ntz_literal
 from lumenfold.operators import upsert as U
 from lumenfold.session import bounded_broadcast, scratch_path
 from lumenfold.sources import files
@@ -67,7 +68,7 @@ def classify(
                            ZONE_BROADCAST_ROWS)
     distinct = trips.distinct()
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
-    start, end = F.lit(month_start).cast("timestamp_ntz"), F.lit(month_end).cast("timestamp_ntz")
+    start, end = ntz_literal(month_start), ntz_literal(month_end)
     reason = (
         F.when((pickup < start) | (pickup >= end), RULES[0])
         .when(dropoff < pickup, RULES[1])

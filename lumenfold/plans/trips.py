@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumenfold.functions.dates import epoch_seconds, from_epoch_text, round_half_up, truncate_to_hour
+from lumenfold.functions.dates import epoch_seconds, from_epoch_text, ntz_literal, round_half_up, truncate_to_hour
 from lumenfold.session import bounded_broadcast
 from lumenfold.tables import read_table
 
@@ -397,7 +397,7 @@ def empty_buckets(
     start_epoch = int((month_start - dt.datetime(1970, 1, 1)).total_seconds())
     slot = F.floor((epoch_seconds("tpep_pickup_datetime") - F.lit(start_epoch)) / F.lit(BUCKET_SECONDS))
     occupied = (
-        trips.where((ts >= F.lit(month_start).cast("timestamp_ntz")) & (ts < F.lit(month_end).cast("timestamp_ntz")))
+        trips.where((ts >= ntz_literal(month_start)) & (ts < ntz_literal(month_end)))
         .select("pu_location_id", slot.alias("slot"))
         .distinct()
     )

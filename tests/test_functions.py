@@ -113,6 +113,27 @@ def test_epoch_helpers_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
 
 
+def test_month_bounds_do_not_move_with_the_session_time_zone(spark, folder):
+    from lumenfold.plans import trip_feed, trips
+    from lumenfold.tables import read_table
+
+    t, z = read_table(spark, folder, "trips"), read_table(spark, folder, "taxi_zones")
+    ts = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 0),)], "t TIMESTAMP_NTZ")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ["UTC", "America/New_York", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert ts.where(F.col("t") == dates.ntz_literal(dt.datetime(2025, 1, 1))).count() == 1
+            results.append((
+                sorted(map(tuple, trips.empty_buckets(t).collect())),
+                trip_feed.classify(t, z).where(F.col("reason").isNull()).count(),
+            ))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1] == results[2]
+
+
 def test_strict_json_objects_only(spark):
     lines = ['{"a": 1}', '  {"a": 2}\t', "{'a': 3}", '{"a": 4,}', '{"a": 5', "null", "]", "[1]", '"x"', "",
              '{"a": 6} tail']
