@@ -62,9 +62,15 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None, **optio
     return read(spark, path, "json", schema, **options)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    """A headed, quoted CSV with column types inferred from the data."""
-    return read(spark, path, "csv", None, inferSchema="true", **options)
+def read_csv_inferred(
+    spark: SparkSession, path: str, null_marker: str = CSV_NULL_MARKER, **options: str
+) -> DataFrame:
+    """A headed, quoted CSV with column types inferred from the data.
+
+    ``null_marker`` is the text that stands for NULL: this module's marker by default; pass
+    ``""`` for files whose writer leaves NULL fields empty.
+    """
+    return read(spark, path, "csv", None, inferSchema="true", nullValue=null_marker, **options)
 
 
 def write_layout(df: DataFrame, path: str, files: int, shuffle: bool = True, mode: str = "errorifexists") -> None:

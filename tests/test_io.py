@@ -140,6 +140,12 @@ def test_zone_csv_keeps_text_exactly(spark, scratch):
     back = files.read_csv_inferred(spark, path)
     assert dict(back.dtypes)["location_id"] == "int"
     assert _multiset(back) == _multiset(zones)
+    # A file from a writer that leaves NULL fields empty (rows made up for the test).
+    plain = os.path.join(scratch, "zones_plain.csv")
+    with open(plain, "w", encoding="utf-8") as out:
+        out.write('location_id,borough,zone,service_zone\n1,N/A,"Airport ",N/A\n2,Riverside,Café Row,Core\n'
+                  "3,Unknown,,\n")
+    assert _multiset(files.read_csv_inferred(spark, plain, null_marker="")) == _multiset(zones)
 
 
 def test_catalog_tables_repeatable_and_external_files_survive(spark, scratch):
