@@ -673,3 +673,33 @@ FROM trips WHERE fare_amount > 0 GROUP BY payment_type
 
 def tip_share_by_payment_job(spark: SparkSession, folder: str) -> DataFrame:
     return tip_share_by_payment(_trips(spark, folder))
+
+
+# Rank accuracy of the duration percentiles: the relative rank error is at most 1 / accuracy.
+DURATION_ACCURACY = 10_000
+
+
+def route_durations(trips: DataFrame, accuracy: int = DURATION_ACCURACY) -> DataFrame:
+    """Per (pickup zone, drop-off zone, pickup hour of day): trips with a plausible duration,
+    and the approximate median and 90th percentile of the duration in minutes.
+
+    Durations are whole seconds from pickup to drop-off; trips whose drop-off precedes the
+    pickup are left out. ``percentile_approx`` keeps a mergeable quantile sketch per group, so
+    partial sketches are built per task and merged after the shuffle: a busy route never
+    gathers its rows, and the rank error stays within ``1 / accuracy`` of the group size.
+    """
+    seconds = epoch_seconds("tpep_dropoff_datetime") - epoch_seconds("tpep_pickup_datetime")
+    timed = trips.select("pu_location_id", "do_location_id", hour_of_day(), (seconds / F.lit(60.0)).alias("minutes"))
+    return (
+        timed.where(F.col("minutes") >= 0)
+        .groupBy("pu_location_id", "do_location_id", "hour_of_day")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.percentile_approx("minutes", 0.5, accuracy).alias("median_minutes"),
+            F.percentile_approx("minutes", 0.9, accuracy).alias("p90_minutes"),
+        )
+    )
+
+
+def route_durations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return route_durations(_trips(spark, folder))

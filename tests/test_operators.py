@@ -216,6 +216,30 @@ def test_options_of_the_analyses(spark, folder):
         assert r.to_date == best
 
 
+def test_route_duration_percentiles_have_bounded_rank_error(spark, folder):
+    from lumenfold.tables import read_table
+
+    t = read_table(spark, folder, "trips")
+    got = {(r.pu_location_id, r.do_location_id, r.hour_of_day): r for r in trips.route_durations(t).collect()}
+    rows = t.select("pu_location_id", "do_location_id", F.hour("tpep_pickup_datetime").alias("h"),
+                    ((F.unix_timestamp("tpep_dropoff_datetime") - F.unix_timestamp("tpep_pickup_datetime")) / 60.0)
+                    .alias("m")).where("m >= 0").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.pu_location_id, r.do_location_id, r.h), []).append(r.m)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        assert got[key].trips == n
+        for p, v in ((0.5, got[key].median_minutes), (0.9, got[key].p90_minutes)):
+            # The estimate is a value of the group whose rank is within the sketch's error of p * n.
+            assert v in values
+            lo, hi = values.index(v) + 1, n - values[::-1].index(v)
+            slack = max(1.0, n / trips.DURATION_ACCURACY)
+            assert lo - slack <= p * n <= hi + slack, (key, p, v, lo, hi, n)
+
+
 def test_window_free_latest_title_matches_window(spark):
     rows = [(1, "B", dt.date(2000, 1, 1), None), (1, "A", dt.date(2000, 1, 1), dt.date(9999, 1, 1)),
             (1, "C", dt.date(1999, 1, 1), None), (2, "Z", dt.date(1998, 1, 1), None)]
