@@ -1,6 +1,6 @@
 """Film record analyses: counts, distinct values, revenue statistics, per-genre and per-director
-profiles, NULL handling, title tokens, release-date parsing, rankings and session-variable
-parameterised queries.
+profiles, a genre-by-rating pivot, NULL handling, title tokens, release-date parsing, rankings,
+session-variable parameterised queries and SQL pipe syntax.
 """
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """Monthly stock price analyses: typed CSV and raw-line loading, compound growth factors,
-lowest-price records and per-symbol record lists.
+lowest-price records, per-symbol record lists, month-over-month returns and drawdowns.
 
 The price feed is a time series held as an ordinary table; every order-dependent result here
 is computed from an explicit date, never from file or partition order.

@@ -1,5 +1,5 @@
 """Trip feed maintenance: validated ingestion with a quarantine, keyed latest-version tables,
-and file compaction.
+an audit of corrected trips, and file compaction.
 """
 
 from __future__ import annotations
