@@ -1,5 +1,6 @@
 """Vehicle specification analyses: keyword and pattern search, brands, unit conversion,
-weight classes, per-origin profiles and the record-style folds (typed filter and reduce).
+weight classes, per-origin and per-model-year profiles and the record-style folds (typed
+filter and reduce).
 """
 
 from __future__ import annotations

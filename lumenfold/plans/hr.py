@@ -1,6 +1,6 @@
 """HR analyses over employees, salaries, titles and department assignments: joins of every
-type, hire-window salary means, top earners, current-staff summaries, service-year expansion
-and recursive sequences.
+type, hire-window salary means, top earners, salary growth, current-staff summaries,
+service-year expansion and recursive sequences.
 
 Where a mean runs over "every combination" of an employee's department rows and salary rows,
 salaries are first reduced to one (sum, count) per employee; each department row then adds

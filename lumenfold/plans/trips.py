@@ -1,5 +1,6 @@
 """Taxi trip analyses: pickups by zone, borough, hour and rate code, distance profiles,
-ride-pooling candidates and their money impact, basket/zone matching and calendars.
+ride-pooling candidates and their money impact, basket/zone matching, calendars, late
+arrivals, tip shares and route duration percentiles.
 
 Each analysis is a function of DataFrames (``trips``, ``zones``) returning a lazy DataFrame,
 plus a ``*_job(spark, folder)`` form that reads the tables from a Parquet folder.
