@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenfold.session import bounded_broadcast
@@ -485,3 +485,57 @@ FROM salaries GROUP BY emp_no
 
 def salary_growth_job(spark: SparkSession, folder: str) -> DataFrame:
     return salary_growth(_t(spark, folder, "salaries"))
+
+
+def department_turnover(dept_emp: DataFrame, current: dt.date = CURRENT) -> DataFrame:
+    """Per department and year: assignments starting (hires) and ending (departures) that year,
+    and the headcount at the year's end.
+
+    An assignment counts at the end of year Y when it started on or before 31 December Y and
+    ends after it; an end date of ``current`` (9999-01-01) means it has not ended. Years run
+    from the department's first start to its last start or end. Events are counted per
+    (department, year) first, then a per-department calendar is filled in with ``sequence`` and
+    the headcount is a running sum over it: the work is bounded by departments x years, not by
+    employees x years.
+    """
+    start_year = F.year("from_date")
+    end_year = F.when(F.col("to_date") != F.lit(current), F.year("to_date"))
+    hires = dept_emp.groupBy("dept_no", start_year.alias("year")).agg(F.count(F.lit(1)).alias("hires"))
+    leaves = (
+        dept_emp.where(end_year.isNotNull())
+        .groupBy("dept_no", end_year.alias("year"))
+        .agg(F.count(F.lit(1)).alias("departures"))
+    )
+    events = hires.join(leaves, ["dept_no", "year"], "full")
+    spans = events.groupBy("dept_no").agg(F.min("year").alias("first"), F.max("year").alias("last"))
+    calendar = spans.select("dept_no", F.explode(F.sequence("first", "last")).alias("year"))
+    upto = Window.partitionBy("dept_no").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = calendar.join(events, ["dept_no", "year"], "left").select(
+        "dept_no",
+        "year",
+        F.coalesce("hires", F.lit(0)).cast("bigint").alias("hires"),
+        F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"),
+    )
+    return filled.withColumn(
+        "headcount", (F.sum("hires").over(upto) - F.sum("departures").over(upto)).cast("bigint")
+    )
+
+
+HR_DEPARTMENT_TURNOVER_SQL = """
+WITH e AS (
+  SELECT dept_no, year(from_date) AS y, 1 AS h, 0 AS d FROM dept_emp
+  UNION ALL
+  SELECT dept_no, year(to_date), 0, 1 FROM dept_emp WHERE to_date <> DATE '9999-01-01'),
+ev AS (SELECT dept_no, y, sum(h) AS hires, sum(d) AS departures FROM e GROUP BY 1, 2),
+s AS (SELECT dept_no, min(y) AS f, max(y) AS l FROM ev GROUP BY 1),
+c AS (SELECT dept_no, unnest(range(f, l + 1)) AS y FROM s),
+j AS (SELECT c.dept_no, c.y, coalesce(ev.hires, 0) AS hires, coalesce(ev.departures, 0) AS departures
+      FROM c LEFT JOIN ev ON c.dept_no = ev.dept_no AND c.y = ev.y)
+SELECT dept_no, CAST(y AS INTEGER) AS year, CAST(hires AS BIGINT) AS hires, CAST(departures AS BIGINT) AS departures,
+       CAST(sum(hires - departures) OVER (PARTITION BY dept_no ORDER BY y) AS BIGINT) AS headcount
+FROM j
+"""
+
+
+def department_turnover_job(spark: SparkSession, folder: str) -> DataFrame:
+    return department_turnover(_t(spark, folder, "dept_emp"))

@@ -240,6 +240,20 @@ def test_route_duration_percentiles_have_bounded_rank_error(spark, folder):
             assert lo - slack <= p * n <= hi + slack, (key, p, v, lo, hi, n)
 
 
+def test_department_turnover_year_boundaries(spark):
+    d = dt.date
+    rows = [(1, "d1", d(2000, 3, 1), d(9999, 1, 1)),      # still there
+            (2, "d1", d(2000, 6, 1), d(2000, 12, 31)),    # leaves on the last day of its first year
+            (3, "d1", d(2001, 1, 1), d(2003, 1, 1)),      # ends on New Year's Day of 2003
+            (4, "d2", d(2002, 5, 5), d(2002, 5, 6))]
+    de = spark.createDataFrame(rows, "emp_no BIGINT, dept_no STRING, from_date DATE, to_date DATE")
+    got = {(r.dept_no, r.year): (r.hires, r.departures, r.headcount) for r in hr.department_turnover(de).collect()}
+    assert got == {
+        ("d1", 2000): (2, 1, 1), ("d1", 2001): (1, 0, 2), ("d1", 2002): (0, 0, 2), ("d1", 2003): (0, 1, 1),
+        ("d2", 2002): (1, 1, 0),
+    }
+
+
 def test_window_free_latest_title_matches_window(spark):
     rows = [(1, "B", dt.date(2000, 1, 1), None), (1, "A", dt.date(2000, 1, 1), dt.date(9999, 1, 1)),
             (1, "C", dt.date(1999, 1, 1), None), (2, "Z", dt.date(1998, 1, 1), None)]
