@@ -159,6 +159,17 @@ def test_json_field_types(spark):
     assert [r.t for r in rows] == ["array", "string", None]
 
 
+def test_tag_counts_edge_rules(spark):
+    from lumenfold.plans import feed
+
+    # Feed lines made up for the test.
+    lines = [(1, '{"Tags": ["a", "a", "b"], "IMDB_Rating": 8}'), (2, '{"Tags": ["a", 5, null], "IMDB_Rating": "6.0"}'),
+             (3, '{"Tags": "a", "IMDB_Rating": 1}'), (4, "{'Tags': ['b']}"), (5, '{"Tags": []}')]
+    df = spark.createDataFrame(lines, "line_no BIGINT, value STRING")
+    got = {r.tag: (r.lines, r.avg_rating) for r in feed.tag_counts(df).collect()}
+    assert got == {"a": (2, 7.0), "b": (1, 8.0)}
+
+
 def test_weight_class_udf_matches_native_and_sql(spark):
     rows = [("a", 4200, 4), ("b", 2000, 8), ("c", 3100, 4), ("d", 2000, 6), ("e", 2000, 4), ("f", None, 4), ("g", 3500, None)]
     df = spark.createDataFrame(rows, "name STRING, weight_in_lbs BIGINT, cylinders BIGINT")
