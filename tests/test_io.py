@@ -164,6 +164,20 @@ def test_catalog_tables_repeatable_and_external_files_survive(spark, scratch):
     assert files.read(spark, external, "csv", "dept_no STRING, dept_name STRING").count() == departments.count()
 
 
+def test_current_database_restored_after_a_failure(spark):
+    before = spark.catalog.currentDatabase()
+    with pytest.raises(RuntimeError):
+        with catalog.using_database(spark, "lumenfold_test_restore"):
+            assert spark.catalog.currentDatabase() == "lumenfold_test_restore"
+            raise RuntimeError("stop inside the block")
+    assert spark.catalog.currentDatabase() == before
+
+
+def test_varchar_column_types_cover_text_only(spark):
+    df = spark.createDataFrame([], "id BIGINT, name STRING, day DATE, note STRING")
+    assert jdbc.varchar_types(df) == f"name {jdbc.DEFAULT_VARCHAR}, note {jdbc.DEFAULT_VARCHAR}"
+
+
 def test_insert_into_table(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id INT, name STRING")
     name = catalog.insert_rows(spark, "lumenfold_test_insert", "people", "id INT, name STRING", rows)
