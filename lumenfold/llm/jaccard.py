@@ -6,14 +6,16 @@ incidence matrix times its transpose. Only entries that can reach the threshold
 1. *First columns.* Each document orders its n-grams from rare to frequent. Two documents that
    reach the threshold must share one of the first ones, as many as the document's size leaves
    room for differences. The product over these columns alone gives the candidates.
-2. *Bounds.* Candidates whose sizes differ too much are discarded.
+2. *Bounds.* Candidates are discarded whose sizes differ too much, or whose count over the first
+   columns is too low for the columns that are left.
 3. *Other columns.* For the rest the overlap is accumulated over blocks of columns and given up
    as soon as the n-grams still to come can't lift it over the bound.
 
 All pairs within a group of copies are never formed. Documents with the same n-grams are one
-row of the matrix. Documents that share a column are first compared with one of them, its
-*leader*, and only those that end up in different components than their leader are compared
-with the others. Comparisons left out lie within a component, so no component changes.
+row of the matrix, named by a 64-bit hash of their set. Documents that share a column are first
+compared with a few of them, its *leaders*, in ``ROUNDS`` rounds with new leaders. Only those that
+are then still in another component than most are compared with all others. Comparisons left out lie within a component, so
+no component changes.
 
 The order of n-grams comes from counts over all documents and decides how much work is done,
 never what is found, so the ``MAX_FREQUENT`` most frequent ones are enough.
@@ -46,6 +48,8 @@ MAX_FREQUENT = 200_000
 FREQUENT = 8
 COUNT_GRAMS = 4_000_000
 COLUMN_BLOCKS = 4
+LEADERS = 4
+ROUNDS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _word_hash = Memo(lambda word: hashlib.blake2b(word, digest_size=8).digest(), 500_000)
@@ -114,7 +118,10 @@ def frequent_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_columns(docs: DataFrame) -> DataFrame:
-    """Each document's doc_id, n_grams, a hash of its whole set, and the n-grams it is found by."""
+    """Each document's doc_id, size, node (a hash of its whole set) and the n-grams it is found by.
+
+    A task gives the n-grams of each node once, with its first document.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs))
 
     def first(own: np.ndarray) -> np.ndarray:
@@ -127,46 +134,43 @@ def _first_columns(docs: DataFrame) -> DataFrame:
         return own[:wanted]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = set()
         for batch in text_slices(batches):
-            sets = [grams(text) for text in batch.column(1).to_pylist()]
-            heads = [first(own) for own in sets]
+            sizes, nodes, heads = [], [], []
+            for text in batch.column(1).to_pylist():
+                own = grams(text)
+                node = int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
+                sizes.append(len(own))
+                nodes.append(node)
+                heads.append(own[:0] if node in given else first(own))
+                given.add(node)
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
-            values = pa.array(np.concatenate(heads).view(np.int64))
-            names = [int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True) for own in sets]
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(heads).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(names, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends), values)],
-                ["doc_id", "n_grams", "set_hash", "first"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists],
+                ["doc_id", "size", "node", "first"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_grams bigint, set_hash bigint, first array<bigint>"
-    )
-
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, size bigint, node bigint, first array<bigint>")
 
-def _with_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (gram, node, size) sorted by gram, as (gram, node, size, leader, leader_size).
 
-    The leader is the first row of its gram. Grams of a single row are left out. Only the
-    current gram's leader is held, so the number of rows of a gram doesn't matter.
-    """
-    last = np.zeros((3, 0), np.int64)
-    alone = False  # whether the row in ``last`` still has no other row of its gram
+def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of distinct-or-repeated rows (gram, node, size) sorted by gram and node, each pair of gram and
+    node once, without the grams of a single node. Holds one row besides the current batch."""
+    last, passed = np.zeros((3, 0), np.int64), True
     for batch in batches:
-        if not batch.num_rows:
-            continue
         rows = np.concatenate([last, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-        starts = np.concatenate([[True], rows[0, 1:] != rows[0, :-1]])
-        leader = np.maximum.accumulate(np.where(starts, np.arange(rows.shape[1]), 0))
-        followed = starts & np.concatenate([~starts[1:], [False]])
-        if last.shape[1] and not alone:
-            followed[0] = False  # passed on before
-        at = np.flatnonzero(~starts | followed)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x) for x in (*rows[:, at], *rows[1:, leader[at]])], ["gram", "node", "size", "leader", "leader_size"]
-        )
-        alone = bool(starts[-1]) and (rows.shape[1] > 1 or not last.shape[1] or alone)
-        last = rows[:, leader[-1] : leader[-1] + 1]
+        new = np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0)])[: rows.shape[1]]
+        rows = rows[:, new]
+        if not rows.shape[1]:
+            continue
+        again = np.concatenate([[False], rows[0, 1:] == rows[0, :-1]])
+        wanted = again | np.concatenate([again[1:], [False]])
+        if last.shape[1] and passed:
+            wanted[0] = False
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in rows[:, wanted]], batch.schema.names)
+        passed = bool(again[-1]) or (rows.shape[1] == 1 and bool(last.shape[1]) and passed)
+        last = rows[:, -1:]
 
 
 def _overlaps(a: np.ndarray, b: np.ndarray) -> bool:
@@ -197,8 +201,24 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
-def _sizes_fit(a: str, b: str) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * PERCENT
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that can reach the threshold, from one row per n-gram both are found by.
+
+    Sizes must fit. And all common n-grams up to the end of one side's first columns are among
+    the rows, so their number and the columns left on that side bound the overlap.
+    """
+    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    need = F.ceil((small + large) * PERCENT / (100 + PERCENT))
+    left = F.ceil(large * PERCENT / 100) - 1
+    fitting = pairs.where(small * 100 >= large * PERCENT).groupBy("a", "b", "size_a", "size_b").count()
+    return fitting.where(F.col("count") + left >= need).select("a", "b")
+
+
+def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
+    """Columns a, b, size_a, size_b of a pair, the smaller node first."""
+    first = F.col(x) < F.col(y)
+    sizes = [F.when(first, F.col(i)).otherwise(F.col(j)) for i, j in ((size_x, size_y), (size_y, size_x))]
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), sizes[0].alias("size_a"), sizes[1].alias("size_b")]
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,56 +230,65 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    heads = stored(_first_columns(docs), "first")
-    same = ["set_hash", "n_grams"]
-    nodes = heads.where("n_grams > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("node"), F.first("first").alias("first")
-    )
-    columns = nodes.select(F.explode("first").alias("gram"), "node", F.col("n_grams").alias("size"))
+    first = _first_columns(docs)
+    sets = stored(first.select("doc_id", "size", "node"), "sets")
+    usable = sets.where("size > 0 and doc_id is not null")
+    named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    columns = first.where("size > 0 and doc_id is not null").select(F.explode("first").alias("gram"), "node", "size")
     shared = stored(
-        columns.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-            _with_leaders, "gram bigint, node bigint, size bigint, leader bigint, leader_size bigint"
+        columns.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(
+            _shared_only, "gram bigint, node bigint, size bigint"
         ),
         "shared",
     )
 
     def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = pa.array([grams(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sets], ["node", "grams"])
-
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
-    rows = stored(
-        docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(own_grams, "node bigint, grams binary"),
-        "rows",
-    )
-
-    led = shared.where("node <> leader").where(_sizes_fit("size", "leader_size"))
-    links = stored(_linked(led.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), rows), "led")
-    groups = components(links)
-
-    def grouped(df: DataFrame, node: str, group: str) -> DataFrame:
-        named = groups.select(F.col("id").alias(node), F.col("component").alias(group))
-        return df.join(named, node, "left").withColumn(group, F.coalesce(group, node))
-
-    members = grouped(grouped(shared, "node", "group"), "leader", "leader_group")
-    apart = members.where("group <> leader_group").select(
-        "gram", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x")
-    )
-    others = members.where("node <> leader").join(apart, "gram").where("group <> group_x and node <> x")
-    rest = others.where(_sizes_fit("size", "size_x")).select(
-        F.least("node", "x").alias("a"), F.greatest("node", "x").alias("b")
-    )
-    links = links.union(stored(_linked(rest.distinct(), rows), "apart"))
-
-    names = nodes.select(*same, "node")
-    found = components(links)
-    return (
-        heads.select("doc_id", *same)
-        .join(names, same, "left")
-        .join(found, F.col("node") == F.col("id"), "left")
-        .select("doc_id", "n_grams", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id")).alias("component_id"))
+            own = pa.array([grams(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), own], ["node", "grams"])
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """Compare ``pairs`` (a, b, size_a, size_b) by all their n-grams."""
+        pairs = stored(_candidates(pairs), f"{name}-candidates")
+        wanted = named.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+        texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+        rows = stored(texts.mapInArrow(own_grams, "node bigint, grams binary"), f"{name}-rows")
+        return stored(_linked(pairs, rows), name)
+
+    def members_of(groups: DataFrame | None) -> DataFrame:
+        if groups is None:
+            return shared.withColumn("group", F.col("node"))
+        known = groups.select(F.col("id").alias("node"), F.col("component").alias("group"))
+        return shared.join(known, "node", "left").withColumn("group", F.coalesce("group", "node"))
+
+    linked, groups = None, None
+    for number in range(ROUNDS):
+        members = members_of(groups)
+        row = F.struct("node", "size", "group")
+        picks = [F.max_by(row, F.xxhash64("node", F.lit(number * LEADERS + i))) for i in range(LEADERS)]
+        leaders = members.groupBy("gram").agg(
+            F.array_distinct(F.array(*picks)).alias("leaders"), (F.min("group") < F.max("group")).alias("apart")
+        ).where("apart")
+        led = members.join(leaders, "gram").select("node", "size", "group", "leaders", F.explode("leaders").alias("leader"))
+        own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
+        pairs = led.where("group <> leader.group").where((F.col("node") > F.col("leader.node")) | ~own_leader)
+        more = links(pairs.select(*_ordered("leader.node", "leader.size", "node", "size")), f"led-{number}")
+        linked = linked.union(more) if linked else more
+        groups = components(linked)
+
+    members = members_of(groups)
+    main = members.groupBy("gram").agg(F.max_by("group", F.xxhash64("node")).alias("main"))
+    apart = members.join(main, "gram").where("group <> main").select(
+        "gram", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x"), "main"
     )
+    # Two nodes that are both apart meet twice; one of the rows is enough.
+    rest = members.join(apart, "gram").where("group <> group_x and (group = main or node > x)")
+    rest = rest.select(*_ordered("x", "size_x", "node", "size"))
+    found = components(linked.union(links(rest, "apart"))).select(F.col("id").alias("node"), "component")
+    grouped_sets = usable.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = grouped_sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    joined = grouped_sets.join(smallest, "component").select("doc_id", F.col("size").alias("n_grams"), "component_id")
+    return joined.union(sets.where("size = 0 or doc_id is null").select("doc_id", "size", "doc_id"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
