@@ -13,8 +13,9 @@ incidence matrix times its transpose. Only entries that can reach the threshold
 
 All pairs within a group of copies are never formed. Documents with the same n-grams are one
 row of the matrix, named by a 64-bit hash of their set. Documents that share a column are first
-compared with a few of them, its *leaders*, in ``ROUNDS`` rounds with new leaders. Only those that
-are then still in another component than most are compared with all others. Comparisons left out lie within a component, so
+compared with a few of them, its *leaders*. Those that are then still in another component than
+most are compared with the documents they share their rarest such column with, and those that
+remain apart with all others. Comparisons left out lie within a component, so
 no component changes.
 
 The order of n-grams comes from counts over all documents and decides how much work is done,
@@ -49,7 +50,6 @@ FREQUENT = 8
 COUNT_GRAMS = 4_000_000
 COLUMN_BLOCKS = 4
 LEADERS = 4
-ROUNDS = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _word_hash = Memo(lambda word: hashlib.blake2b(word, digest_size=8).digest(), 500_000)
@@ -201,6 +201,10 @@ def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def _sizes_fit() -> Column:
+    return F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT
+
+
 def _candidates(pairs: DataFrame) -> DataFrame:
     """Pairs (a, b) that can reach the threshold, from one row per n-gram both are found by.
 
@@ -210,7 +214,7 @@ def _candidates(pairs: DataFrame) -> DataFrame:
     small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     need = F.ceil((small + large) * PERCENT / (100 + PERCENT))
     left = F.ceil(large * PERCENT / 100) - 1
-    fitting = pairs.where(small * 100 >= large * PERCENT).groupBy("a", "b", "size_a", "size_b").count()
+    fitting = pairs.where(_sizes_fit()).groupBy("a", "b", "size_a", "size_b").count()
     return fitting.where(F.col("count") + left >= need).select("a", "b")
 
 
@@ -248,43 +252,49 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), own], ["node", "grams"])
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Compare ``pairs`` (a, b, size_a, size_b) by all their n-grams."""
-        pairs = stored(_candidates(pairs), f"{name}-candidates")
+        """Those of ``pairs`` (a, b) that reach the threshold by all their n-grams."""
+        pairs = stored(pairs, f"{name}-candidates")
         wanted = named.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
         texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
         rows = stored(texts.mapInArrow(own_grams, "node bigint, grams binary"), f"{name}-rows")
         return stored(_linked(pairs, rows), name)
 
-    def members_of(groups: DataFrame | None) -> DataFrame:
-        if groups is None:
-            return shared.withColumn("group", F.col("node"))
+    def members_of(groups: DataFrame) -> DataFrame:
         known = groups.select(F.col("id").alias("node"), F.col("component").alias("group"))
         return shared.join(known, "node", "left").withColumn("group", F.coalesce("group", "node"))
 
-    linked, groups = None, None
-    for number in range(ROUNDS):
-        members = members_of(groups)
-        row = F.struct("node", "size", "group")
-        picks = [F.max_by(row, F.xxhash64("node", F.lit(number * LEADERS + i))) for i in range(LEADERS)]
-        leaders = members.groupBy("gram").agg(
-            F.array_distinct(F.array(*picks)).alias("leaders"), (F.min("group") < F.max("group")).alias("apart")
-        ).where("apart")
-        led = members.join(leaders, "gram").select("node", "size", "group", "leaders", F.explode("leaders").alias("leader"))
-        own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
-        pairs = led.where("group <> leader.group").where((F.col("node") > F.col("leader.node")) | ~own_leader)
-        more = links(pairs.select(*_ordered("leader.node", "leader.size", "node", "size")), f"led-{number}")
-        linked = linked.union(more) if linked else more
-        groups = components(linked)
-
-    members = members_of(groups)
-    main = members.groupBy("gram").agg(F.max_by("group", F.xxhash64("node")).alias("main"))
-    apart = members.join(main, "gram").where("group <> main").select(
-        "gram", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x"), "main"
-    )
-    # Two nodes that are both apart meet twice; one of the rows is enough.
-    rest = members.join(apart, "gram").where("group <> group_x and (group = main or node > x)")
-    rest = rest.select(*_ordered("x", "size_x", "node", "size"))
-    found = components(linked.union(links(rest, "apart"))).select(F.col("id").alias("node"), "component")
+    row = F.struct("node", "size")
+    picks = [F.max_by(row, F.xxhash64("node", F.lit(i))) for i in range(LEADERS)]
+    leaders = shared.groupBy("gram").agg(F.array_distinct(F.array(*picks)).alias("leaders"))
+    led = shared.join(leaders, "gram").select("node", "size", "leaders", F.explode("leaders").alias("leader"))
+    own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
+    led = led.where((F.col("node") > F.col("leader.node")) | ~own_leader)
+    linked = links(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "led")
+
+    def apart_from(members: DataFrame) -> DataFrame:
+        """Nodes x that are in another group than the largest one of a gram, once per gram."""
+        most = members.groupBy("gram", "group").count().groupBy("gram").agg(
+            F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("nodes")
+        )
+        return members.join(most, "gram").where("group <> main").select(
+            "gram", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x"), "main", "nodes"
+        )
+
+    def between(members: DataFrame, apart: DataFrame) -> DataFrame:
+        """Pairs of nodes of different groups that share a gram. Two nodes that are both apart would
+        meet twice; one of the rows is enough."""
+        pairs = members.join(apart, "gram").where("group <> group_x and (group = main or node > x)")
+        return pairs.select(*_ordered("x", "size_x", "node", "size"))
+
+    members = members_of(components(linked))
+    apart = apart_from(members)
+    rarest = apart.groupBy("x").agg(F.min_by(F.struct(*apart.columns), F.struct("nodes", "gram")).alias("rarest"))
+    near = between(members, rarest.select("rarest.*")).where(_sizes_fit()).select("a", "b").distinct()
+    linked = linked.union(links(near, "rarest"))
+
+    members = members_of(components(linked))
+    rest = _candidates(between(members, apart_from(members)))
+    found = components(linked.union(links(rest, "rest"))).select(F.col("id").alias("node"), "component")
     grouped_sets = usable.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped_sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     joined = grouped_sets.join(smallest, "component").select("doc_id", F.col("size").alias("n_grams"), "component_id")
