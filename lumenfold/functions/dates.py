@@ -14,13 +14,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of "MMM d yyyy": an English month abbreviation, a one- or two-digit day, a four-digit year.
-MONTH_DAY_YEAR_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$"
+MONTH_DAY_YEAR_SHAPE = r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}\z"
 # Shape of "d-MMM-yy", with the pieces captured.
-DAY_MON_YY_SHAPE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})$"
+DAY_MON_YY_SHAPE = r"^([0-9]{1,2})-([A-Za-z]{3})-([0-9]{2})\z"
 # Shape of "yyyy-MM-dd".
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Shape of "MMMM d, yyyy", a full English month name.
-LONG_MONTH_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$"
+LONG_MONTH_SHAPE = r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z"
 
 # Two-digit years below this pivot are 20yy, the rest 19yy.
 DEFAULT_CENTURY_PIVOT = 20

@@ -14,13 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenfold.session import bounded_broadcast
 from lumenfold.tables import read_table
 
 CURRENT = dt.date(9999, 1, 1)
 HIRE_FROM = dt.date(1999, 1, 1)
 HIRE_TO = dt.date(2000, 1, 1)
-DEPARTMENT_BROADCAST_ROWS = 100_000
 
 
 def hired_between(employees: DataFrame, lo: dt.date = HIRE_FROM, hi: dt.date = HIRE_TO) -> DataFrame:
@@ -81,7 +79,7 @@ def best_paying_dept(
     """The department name with the highest window-hire mean salary; smallest name on ties."""
     hires = hired_between(employees, lo, hi).select("emp_no")
     per_emp = _salary_totals(salaries).join(hires, "emp_no", "left_semi")
-    names = bounded_broadcast(departments.select("dept_no", "dept_name"), DEPARTMENT_BROADCAST_ROWS)
+    names = departments.select("dept_no", "dept_name")
     return (
         dept_emp.select("emp_no", "dept_no")
         .join(names, "dept_no")
@@ -186,7 +184,7 @@ SELECT emp_no, title, from_date, to_date FROM (
 
 def employee_departments(employees: DataFrame, dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
     """Employees with each department they belonged to; join keys appear once (``using`` joins)."""
-    names = bounded_broadcast(departments.select("dept_no", "dept_name"), DEPARTMENT_BROADCAST_ROWS)
+    names = departments.select("dept_no", "dept_name")
     people = employees.select("emp_no", "first_name", "last_name")
     return (
         dept_emp.join(people, "emp_no")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.plans import trips as T
-from lumenfold.session import bounded_broadcast
 from lumenfold.sources import files
 
 # Observed small-party trips and all trips of the sample the share was measured on.
@@ -29,7 +28,7 @@ def pooling_total(trips: DataFrame, zones: DataFrame) -> DataFrame:
     buckets = trips.groupBy(T.five_minute_id().alias("five_min_id"), "pu_location_id").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    zone_ids = bounded_broadcast(zones.select(F.col("location_id").alias("pu_location_id")), T.ZONE_BROADCAST_ROWS)
+    zone_ids = zones.select(F.col("location_id").alias("pu_location_id"))
     scaled = F.col("rows") * F.lit(SMALL_PARTY_TRIPS) / F.lit(SAMPLE_TRIPS)
     impact = T.pooling_impact(scaled, saving)["total_impact"]
     return buckets.join(zone_ids, "pu_location_id", "left_semi").agg(F.sum(impact).alias("total"))

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from lumenfold.functions.dates import ntz_literal
 from lumenfold.operators import upsert as U
-from lumenfold.session import bounded_broadcast, scratch_path
+from lumenfold.session import scratch_path
 from lumenfold.sources import files
 from lumenfold.tables import TRIPS_DDL, read_table, schema_of
 
@@ -21,7 +21,6 @@ TRIP_KEY = "trip_id"
 TRIP_VERSION = "ingested_at"
 MONTH_START = dt.datetime(2025, 1, 1)
 MONTH_END = dt.datetime(2025, 2, 1)
-ZONE_BROADCAST_ROWS = 100_000
 
 # Validation rules in the order they are checked; the first one a row fails is its reason.
 RULES = (
@@ -62,10 +61,8 @@ def classify(
     on a subset of columns needs a sort-based ``first()`` over every other column.
     """
     ids = zones.select(F.col("location_id"))
-    pu = bounded_broadcast(ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu")),
-                           ZONE_BROADCAST_ROWS)
-    do = bounded_broadcast(ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do")),
-                           ZONE_BROADCAST_ROWS)
+    pu = ids.select(F.col("location_id").alias("pu_location_id"), F.lit(True).alias("_pu"))
+    do = ids.select(F.col("location_id").alias("do_location_id"), F.lit(True).alias("_do"))
     distinct = trips.distinct()
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
     start, end = ntz_literal(month_start), ntz_literal(month_end)

@@ -19,13 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.functions.dates import epoch_seconds, from_epoch_text, ntz_literal, round_half_up, truncate_to_hour
-from lumenfold.session import bounded_broadcast
 from lumenfold.tables import read_table
 
 LONG_TRIP_MILES = 30
 BUCKET_SECONDS = 300
-# Zone lookups are fixed-size reference data; anything above this many rows is joined by shuffle.
-ZONE_BROADCAST_ROWS = 100_000
 
 # Rate code descriptions of the trip feed's rate code ids.
 RATE_CODE_DESCRIPTIONS = [
@@ -47,9 +44,7 @@ POOL_REJECT_COST = 2.0
 
 
 def _zones(zones: DataFrame, id_name: str, *cols: str) -> DataFrame:
-    return bounded_broadcast(
-        zones.select(F.col("location_id").alias(id_name), *cols), ZONE_BROADCAST_ROWS
-    )
+    return zones.select(F.col("location_id").alias(id_name), *cols)
 
 
 def hour_of_day() -> F.Column:
@@ -230,7 +225,7 @@ FROM trips GROUP BY 1, 2 ORDER BY pickup_day
 def rate_code_names(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Trips per rate code with its description from a small lookup (NULL when absent)."""
     counts = by_category(trips, "ratecode_id")
-    return counts.join(bounded_broadcast(lookup, ZONE_BROADCAST_ROWS), "ratecode_id", "left").select(
+    return counts.join(lookup, "ratecode_id", "left").select(
         "ratecode_id", "description", "total_trips"
     )
 
@@ -457,9 +452,7 @@ def zone_list_outer(trips: DataFrame, zones: DataFrame) -> DataFrame:
     re-scanning the trips.
     """
     z = zones.select("location_id", "zone")
-    lookup = bounded_broadcast(
-        z.select(F.col("location_id").alias("do_location_id"), "location_id", "zone"), ZONE_BROADCAST_ROWS
-    )
+    lookup = z.select(F.col("location_id").alias("do_location_id"), "location_id", "zone")
     tagged = _basket_dropoffs(trips).join(lookup, "do_location_id", "left").checkpoint(eager=True)
     matched = tagged.where(F.col("location_id").isNotNull())
     basket = F.struct("pu_location_id", "hour_start").alias("basket")

@@ -1,5 +1,5 @@
-"""Session helpers: where jobs put the files they write, shuffle and split sizing for the input
-at hand, and the size check that guards every broadcast.
+"""Session helpers: where jobs put the files they write, and shuffle and split sizing for the
+input at hand.
 
 Jobs never pick a machine-local folder on their own. Output that has no path given by the
 caller goes below the shared folder the cluster names in ``spark.checkpoint.dir``; only a
@@ -11,8 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -40,7 +39,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_SHUFFLE_PARTITIONS = 100_000
 
 
 def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
@@ -51,7 +49,7 @@ def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
     broadcast joins from runtime sizes. Scans split files into ~256 MB pieces.
     """
     wanted = -(-int(input_bytes) // TARGET_PARTITION_BYTES)
-    partitions = max(2 * int(cores), min(MAX_SHUFFLE_PARTITIONS, wanted))
+    partitions = max(2 * int(cores), wanted)
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -69,14 +67,3 @@ def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int | Non
     for key, value in settings.items():
         spark.conf.set(key, value)
     return settings
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    The proof reads at most ``max_rows + 1`` rows. A larger side is returned unchanged, so the
-    planner falls back to a shuffled join instead of shipping an unbounded table to every task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

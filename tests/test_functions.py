@@ -187,3 +187,26 @@ def test_sql_function_conversion_equals_expression(spark):
     assert abs(out["a"].km_per_litre - 20.0 * 0.425144) < 1e-12
     assert out["b"].km_per_litre is None
     assert dict(cars.unit_conversion(df).dtypes)["weight_in_kg"] == "double"
+
+
+def test_only_a_single_object_per_line_is_usable(spark):
+    # Deliberately broken lines, made up for the test.
+    lines = {'{"a":1}': True, ' {"a":{"b":2}} ': True, '{"a":1} {"b":2}': False, '{"a":1}}': False,
+             '{"a":1},{"b":2}': False, '{"a":1},"b":{"c":2}': False, "[1]": False, "{'a':1}": False}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = df.select("line", json.strict_object("line").isNotNull().alias("usable")).collect()
+    assert {r.line: r.usable for r in found} == lines
+
+
+def test_lenient_numbers_are_numbers_or_plain_decimals(spark):
+    values = {"7": 7.0, "7.5": 7.5, '"7.0"': 7.0, '"NaN"': None, '"Infinity"': None, '"7d"': None, "true": None, '"n/a"': None}
+    df = spark.createDataFrame([(x,) for x in values], "v string")
+    doc = F.try_parse_json(F.concat(F.lit('{"r":'), F.col("v"), F.lit("}")))
+    assert {r.v: r.n for r in df.select("v", json.lenient_number(doc, "$.r").alias("n")).collect()} == values
+
+
+def test_shapes_reject_a_trailing_line_break(spark):
+    df = spark.createDataFrame([("1-Mar-99",), ("1-Mar-99\n",)], "t string")
+    assert [r[0] is None for r in df.select(dates.parse_day_mon_yy("t")).collect()] == [False, True]
+    words = spark.createDataFrame([("In The",), ("The\u2028",), ("The\u0085",)], "t string")
+    assert [r[0] for r in words.select(text.has_word("t", "The")).collect()] == [True, False, False]

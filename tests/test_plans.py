@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from lumenfold.plans import cars, hr, movies, trips
-from lumenfold.session import bounded_broadcast
 from lumenfold.tables import read_table
 
 NESTED = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -57,19 +56,6 @@ def test_mean_fare_is_a_scalar_subquery(spark, folder):
     assert "Subquery" in p
 
 
-def test_bounded_broadcast_falls_back_when_too_large(spark, folder):
-    zones = read_table(spark, folder, "taxi_zones")
-    big = bounded_broadcast(zones, max_rows=10)
-    small = bounded_broadcast(zones, max_rows=1000)
-    t = read_table(spark, folder, "trips").select(F.col("pu_location_id").alias("location_id"))
-    assert "BroadcastHashJoin" in plan(t.join(small, "location_id"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan(t.join(big, "location_id"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_hot_keys_meet_only_splittable_joins(spark, folder):
     # The salary side may hold a hot employee: it must meet an inner join (splittable on both
     # sides by adaptive execution) or an aggregate, never the non-preserved side of an outer join.
@@ -78,13 +64,13 @@ def test_hot_keys_meet_only_splittable_joins(spark, folder):
 
 
 def test_scale_settings_size_shuffles_from_input():
-    from lumenfold.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+    from lumenfold.session import scale_settings
 
     small = scale_settings(10 * 1024**2, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert small["spark.sql.adaptive.skewJoin.enabled"] == "true"
     hundred_tb = scale_settings(100 * 1024**4, cores=8000)
-    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == min(MAX_SHUFFLE_PARTITIONS, 100 * 1024**4 // (256 * 1024**2))
+    assert int(hundred_tb["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
 
 
 def test_latest_per_key_is_a_partial_aggregate(spark, folder):
