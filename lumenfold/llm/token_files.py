@@ -111,27 +111,28 @@ def read(spark: SparkSession, path: str, doc_ids: Sequence[int] | None = None) -
     name, data = spark.read.parquet(f"{path}/dictionary").select("name", "data").first()
     trained = bytes(data)
 
+    wanted = None if doc_ids is None else set(doc_ids)
+
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor(_dictionary(trained)).decompress
-        for batch in text_slices(batches, "frame"):
-            if any(used != name for used in batch.column(4).to_pylist()):
-                raise ValueError(f"a block of {path} was compressed with another dictionary than {name}")
-            ids = pa.array(map(decompress, batch.column(5).to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:4], ids], ["doc_id", "part", "block", "first_token", "ids"]
-            )
-
-    docs = F.col("docs")
+        for batch in text_slices(batches, "data"):
+            for part, block, used, docs, data in zip(*(column.to_pylist() for column in batch.columns)):
+                if used != name:
+                    raise ValueError(f"a block of {path} was compressed with another dictionary than {name}")
+                found = [d for d in docs if wanted is None or d["doc_id"] in wanted]
+                ids = [decompress(data[d["at"] : d["at"] + d["size"]]) for d in found]
+                columns = [
+                    pa.array([d["doc_id"] for d in found], pa.int64()), pa.array([part] * len(found), pa.int32()),
+                    pa.array([block] * len(found), pa.int32()), pa.array([d["first_token"] for d in found], pa.int64()),
+                    pa.array(ids, pa.binary()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "part", "block", "first_token", "ids"])
+
+    blocks = spark.read.parquet(f"{path}/blocks").select("part", "block", "dictionary", "docs", "data")
     if doc_ids is not None:
-        wanted = F.array(*[F.lit(int(i)).cast("bigint") for i in doc_ids]).cast("array<bigint>")
-        docs = F.filter(docs, lambda d: F.coalesce(F.array_contains(wanted, d.doc_id), F.lit(False)))
-    frames = F.transform(
-        docs, lambda d: F.struct(d.doc_id, d.first_token, F.substr("data", d["at"] + 1, d["size"]).alias("frame"))
-    )
-    rows = spark.read.parquet(f"{path}/blocks").select("part", "block", "dictionary", F.explode(frames).alias("d"))
-    return rows.select("d.doc_id", "part", "block", "d.first_token", "dictionary", "d.frame").mapInArrow(
-        expand, "doc_id bigint, part int, block int, first_token bigint, ids binary"
-    )
+        keys = F.array(*[F.lit(int(i)).cast("bigint") for i in doc_ids]).cast("array<bigint>")
+        blocks = blocks.where(F.arrays_overlap("docs.doc_id", keys))
+    return blocks.mapInArrow(expand, "doc_id bigint, part int, block int, first_token bigint, ids binary")
 
 
 def block_starts(spark: SparkSession, path: str) -> DataFrame:
