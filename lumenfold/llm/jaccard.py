@@ -14,9 +14,10 @@ incidence matrix times its transpose. Only entries that can reach the threshold
 All pairs within a group of copies are never formed. Documents with the same n-grams are one
 row of the matrix, named by a 64-bit hash of their set. Documents that share a column are first
 compared with a few of them, its *leaders*. Those that are then still in another component than
-most are compared with the documents they share their rarest such column with, and those that
-remain apart with all others. Comparisons left out lie within a component, so
-no component changes.
+most on one of their columns *visit* that largest one, and those that remain apart every other
+component found there: blocks of visitors are multiplied with blocks of members, and each visitor
+returns at most one link a block. Comparisons and links left out lie within a component, so no
+component changes.
 
 The order of n-grams comes from counts over all documents and decides how much work is done,
 never what is found, so the ``MAX_FREQUENT`` most frequent ones are enough.
@@ -50,6 +51,7 @@ FREQUENT = 8
 COUNT_GRAMS = 4_000_000
 COLUMN_BLOCKS = 4
 LEADERS = 4
+BLOCK_GRAMS = 2_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 _word_hash = Memo(lambda word: hashlib.blake2b(word, digest_size=8).digest(), 500_000)
@@ -68,6 +70,11 @@ def grams(text: str | None) -> np.ndarray:
     return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
+def _node(own: np.ndarray) -> int:
+    """The name of a set of n-grams."""
+    return int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
+
+
 def _bound(size: np.ndarray | int) -> np.ndarray | int:
     """The smallest overlap with any set that lets a set of ``size`` reach the threshold."""
     return -(-size * PERCENT // 100)
@@ -139,7 +146,7 @@ def _first_columns(docs: DataFrame) -> DataFrame:
             sizes, nodes, heads = [], [], []
             for text in batch.column(1).to_pylist():
                 own = grams(text)
-                node = int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
+                node = _node(own)
                 sizes.append(len(own))
                 nodes.append(node)
                 heads.append(own[:0] if node in given else first(own))
@@ -187,6 +194,52 @@ def _overlaps(a: np.ndarray, b: np.ndarray) -> bool:
     return overlap >= need
 
 
+class Incidence:
+    """A block of documents as a sparse matrix by columns, to be multiplied with other documents."""
+
+    def __init__(self, nodes: list[int], sets: list[np.ndarray]):
+        self.nodes, self.sizes = np.array(nodes, np.int64), np.array([len(own) for own in sets])
+        columns = np.concatenate(sets)
+        order = np.argsort(columns)
+        self.columns, self.rows = columns[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+
+    def linked(self, own: np.ndarray) -> np.ndarray:
+        """The nodes that reach the threshold with the set ``own``."""
+        small, large = np.minimum(self.sizes, len(own)), np.maximum(self.sizes, len(own))
+        if not (small * 100 >= large * PERCENT).any():
+            return self.nodes[:0]
+        first, last = (np.searchsorted(self.columns, own, side) for side in ("left", "right"))
+        found = last - first
+        entries = np.repeat(last - np.cumsum(found), found) + np.arange(found.sum())
+        overlap = np.bincount(self.rows[entries], minlength=len(self.nodes))
+        return self.nodes[overlap * (100 + PERCENT) >= (self.sizes + len(own)) * PERCENT]
+
+
+def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link (a, b) for each visitor that has any in a block.
+
+    Rows (group, i, j, visits, node, grams) come sorted by the first four, so a block's members
+    are complete when its first visitor comes. Holds one block of members.
+    """
+    block, nodes, sets, matrix = None, [], [], None
+    for batch in text_slices(batches, "grams"):
+        a, b = [], []
+        for *place, visits, node, own in zip(*(column.to_pylist() for column in batch.columns)):
+            own = np.frombuffer(own, np.uint64)
+            if place != block:
+                block, nodes, sets, matrix = place, [], [], None
+            if not visits:
+                nodes.append(node)
+                sets.append(own)
+                continue
+            matrix = matrix or Incidence(nodes, sets)
+            others = matrix.linked(own)
+            if len(others):
+                a.append(node)
+                b.append(int(others[0]))
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) that reach the threshold; ``rows`` holds each node's n-grams."""
 
@@ -205,17 +258,20 @@ def _sizes_fit() -> Column:
     return F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT
 
 
-def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that can reach the threshold, from one row per n-gram both are found by.
+def _fewest_common(size: Column, other: Column) -> Column:
+    """How many n-grams two documents that reach the threshold must both be found by, at least.
 
-    Sizes must fit. And all common n-grams up to the end of one side's first columns are among
-    the rows, so their number and the columns left on that side bound the overlap.
+    All common n-grams up to the end of one side's first columns are among those, so the columns
+    left on that side bound the rest of the overlap.
     """
-    small, large = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    need = F.ceil((small + large) * PERCENT / (100 + PERCENT))
-    left = F.ceil(large * PERCENT / 100) - 1
+    need = F.ceil((size + other) * PERCENT / (100 + PERCENT))
+    return need - F.ceil(F.greatest(size, other) * PERCENT / 100) + 1
+
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """Pairs (a, b) that can reach the threshold, from one row per n-gram both are found by."""
     fitting = pairs.where(_sizes_fit()).groupBy("a", "b", "size_a", "size_b").count()
-    return fitting.where(F.col("count") + left >= need).select("a", "b")
+    return fitting.where(F.col("count") >= _fewest_common(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
@@ -225,6 +281,57 @@ def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), sizes[0].alias("size_a"), sizes[1].alias("size_b")]
 
 
+def _visits(members: DataFrame, everyone: bool) -> DataFrame:
+    """Which nodes (x, size) must be compared with which other groups, from rows (gram, node, size, group).
+
+    Of the groups that share an n-gram, the nodes of all but the largest one visit that one. With
+    ``everyone`` they visit every larger one that can hold a partner by the n-grams it shares.
+    """
+    totals = members.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
+    ranked = members.join(totals, "group").withColumn("group", F.struct("total", "group")).drop("total")
+    held = ranked.groupBy("gram", "group").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    largest = held.groupBy("gram").agg(F.max("group").alias("main"))
+    apart = ranked.join(largest, "gram").where("group <> main").select(
+        "gram", "main", "size", F.col("node").alias("x"), F.col("group").alias("own")
+    )
+    if everyone:
+        met = apart.join(held, "gram").where("group > own")
+    else:
+        met = apart.join(held.withColumnRenamed("group", "main"), ["gram", "main"]).withColumn("group", F.col("main"))
+    fits = (F.col("size") * 100 >= F.col("smallest") * PERCENT) & (F.col("largest") * 100 >= F.col("size") * PERCENT)
+    found = met.where(fits).groupBy("x", "size", "group").agg(
+        F.count(F.lit(1)).alias("common"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+    )
+    if everyone:  # only then every common n-gram is counted
+        fewest = F.least(_fewest_common(F.col("size"), F.col("smallest")), _fewest_common(F.col("size"), F.col("largest")))
+        found = found.where(F.col("common") >= fewest)
+    return found.select("x", "size", "group.group")
+
+
+def _blocks(visits: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows (group, i, j, visits, node): members i of each visited group meet its visitors j.
+
+    Both sides are cut into blocks of about ``BLOCK_GRAMS`` n-grams, however large a group is.
+    """
+
+    def cut(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("group").agg(F.ceil(F.sum("size") / BLOCK_GRAMS).alias(name))
+
+    def own(node: str, n: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.col(n))
+
+    def every(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+
+    counts = cut(visits, "n_j").join(cut(nodes, "n_i"), "group")
+    homes = nodes.join(counts, "group").select(
+        "group", own("node", "n_i").alias("i"), every("n_j").alias("j"), F.lit(False).alias("visits"), "node"
+    )
+    return homes.union(
+        visits.join(counts, "group").select("group", every("n_i").alias("i"), own("x", "n_j").alias("j"), F.lit(True), "x")
+    )
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Every row's doc_id, n_grams and component_id, the smallest doc_id it is linked with."""
     spark = docs.sparkSession
@@ -237,7 +344,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = _first_columns(docs)
     sets = stored(first.select("doc_id", "size", "node"), "sets")
     usable = sets.where("size > 0 and doc_id is not null")
-    named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     columns = first.where("size > 0 and doc_id is not null").select(F.explode("first").alias("gram"), "node", "size")
     shared = stored(
         columns.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(
@@ -248,20 +355,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            own = pa.array([grams(text).tobytes() for text in batch.column(1).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), own], ["node", "grams"])
+            sets = [grams(text) for text in batch.column(1).to_pylist()]
+            # Another row may repeat the id with another text.
+            same = pa.array([_node(own) == node for own, node in zip(sets, batch.column(0).to_pylist())])
+            own = pa.array([own.tobytes() for own in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), own], ["node", "grams"]).filter(same)
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """Those of ``pairs`` (a, b) that reach the threshold by all their n-grams."""
-        pairs = stored(pairs, f"{name}-candidates")
-        wanted = named.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
-        texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
-        rows = stored(texts.mapInArrow(own_grams, "node bigint, grams binary"), f"{name}-rows")
-        return stored(_linked(pairs, rows), name)
-
-    def members_of(groups: DataFrame) -> DataFrame:
-        known = groups.select(F.col("id").alias("node"), F.col("component").alias("group"))
-        return shared.join(known, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    def rows_of(nodes: DataFrame, name: str) -> DataFrame:
+        """The n-grams of each of ``nodes``."""
+        texts = docs.select("doc_id", "text").join(named.join(nodes, "node", "left_semi"), "doc_id")
+        return stored(texts.select("node", "text").mapInArrow(own_grams, "node bigint, grams binary"), name)
 
     row = F.struct("node", "size")
     picks = [F.max_by(row, F.xxhash64("node", F.lit(i))) for i in range(LEADERS)]
@@ -269,32 +372,24 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     led = shared.join(leaders, "gram").select("node", "size", "leaders", F.explode("leaders").alias("leader"))
     own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
     led = led.where((F.col("node") > F.col("leader.node")) | ~own_leader)
-    linked = links(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "led")
-
-    def apart_from(members: DataFrame) -> DataFrame:
-        """Nodes x that are in another group than the largest one of a gram, once per gram."""
-        most = members.groupBy("gram", "group").count().groupBy("gram").agg(
-            F.max_by("group", F.struct("count", "group")).alias("main"), F.sum("count").alias("nodes")
+    pairs = stored(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "candidates")
+    linked = stored(_linked(pairs, rows_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "led")), "links")
+
+    for name, everyone in (("main", False), ("rest", True)):
+        known = components(linked).select(F.col("id").alias("node"), F.col("component").alias("group"))
+        group = F.coalesce("group", "node").alias("group")
+        members = stored(shared.join(known, "node", "left").select("gram", "node", "size", group), f"{name}-members")
+        sizes = named.join(known, "node", "left").select("node", "size", group)
+        blocks = stored(_blocks(_visits(members, everyone), sizes), f"{name}-blocks")
+        met = (
+            blocks.join(rows_of(blocks.select("node"), f"{name}-rows"), "node")
+            .select("group", "i", "j", "visits", "node", "grams")
+            .repartition("group", "i", "j")
+            .sortWithinPartitions("group", "i", "j", "visits")
+            .mapInArrow(_multiply, "a bigint, b bigint")
         )
-        return members.join(most, "gram").where("group <> main").select(
-            "gram", F.col("node").alias("x"), F.col("size").alias("size_x"), F.col("group").alias("group_x"), "main", "nodes"
-        )
-
-    def between(members: DataFrame, apart: DataFrame) -> DataFrame:
-        """Pairs of nodes of different groups that share a gram. Two nodes that are both apart would
-        meet twice; one of the rows is enough."""
-        pairs = members.join(apart, "gram").where("group <> group_x and (group = main or node > x)")
-        return pairs.select(*_ordered("x", "size_x", "node", "size"))
-
-    members = members_of(components(linked))
-    apart = apart_from(members)
-    rarest = apart.groupBy("x").agg(F.min_by(F.struct(*apart.columns), F.struct("nodes", "gram")).alias("rarest"))
-    near = between(members, rarest.select("rarest.*")).where(_sizes_fit()).select("a", "b").distinct()
-    linked = linked.union(links(near, "rarest"))
-
-    members = members_of(components(linked))
-    rest = _candidates(between(members, apart_from(members)))
-    found = components(linked.union(links(rest, "rest"))).select(F.col("id").alias("node"), "component")
+        linked = linked.union(stored(met, f"{name}-links"))
+    found = components(linked).select(F.col("id").alias("node"), "component")
     grouped_sets = usable.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped_sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     joined = grouped_sets.join(smallest, "component").select("doc_id", F.col("size").alias("n_grams"), "component_id")

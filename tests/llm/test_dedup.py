@@ -8,6 +8,7 @@ import random
 import string
 
 import numpy as np
+import pytest
 
 from lumenfold.llm import exact_dedup, fuse_filter, jaccard, line_dedup, near_vectors
 
@@ -68,16 +69,18 @@ def components(ids: list, linked) -> dict:
     return label
 
 
-def test_similar_texts_match_brute_force(spark):
+@pytest.mark.parametrize("edits, block_grams", [(6, 2_000_000), (16, 400)])
+def test_similar_texts_match_brute_force(spark, monkeypatch, edits, block_grams):
+    monkeypatch.setattr(jaccard, "BLOCK_GRAMS", block_grams)
     rng = random.Random(11)
     vocabulary = [f"word{i}" for i in range(500)]
     passage = [rng.choice(vocabulary) for _ in range(60)]
     texts = {0: None, 1: "", 2: "two words", 3: "Two  WORDS"}
     for group in range(6):
         base = [*passage, *(rng.choice(vocabulary) for _ in range(40 + 20 * group))]
-        for _ in range(6):
+        for _ in range(edits):
             copy = list(base)
-            for _ in range(rng.randrange(6)):
+            for _ in range(rng.randrange(edits)):
                 copy[rng.randrange(len(copy))] = "edit"
             texts[len(texts)] = " ".join(copy)
     sets = {i: shingles(text) for i, text in texts.items()}
