@@ -109,7 +109,8 @@ def ingest_validated(
         classified.where(F.col("reason").isNotNull()).write.mode(mode).parquet(quarantine_path)
     finally:
         classified.unpersist()
-    return spark.read.parquet(valid_path).select(*trips.columns, "pickup_date")
+    # Without any valid row there is no file to take a schema from.
+    return spark.read.schema(f"{ddl}, pickup_date DATE").parquet(valid_path)
 
 
 def ingest_validated_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,6 +88,20 @@ FEED_LINES = [
 ]
 
 
+def test_only_one_json_object_a_line_is_well_formed(spark, scratch):
+    # Made-up lines: the first two are good, all others hold something besides one object.
+    good = ['{"Title": "A", "US_Gross": 1}', ' {"Title": "B"} ']
+    bad = ['{"Title": "C"} {"Title": "D"}', '{"Title": "E"}}', '{"Title": "F"} text', '{"US_Gross": NaN}', "[1]", "null"]
+    path = f"{scratch}/one-object"
+    spark.createDataFrame([(line,) for line in good + bad], "value string").write.text(path)
+    kept = feed.read_with_policy(spark, path, "keep").collect()
+    assert sorted(r.title for r in kept if r.corrupt_record is None) == ["A", "B"]
+    assert sorted(r.corrupt_record for r in kept if r.corrupt_record is not None) == sorted(bad)
+    assert feed.read_with_policy(spark, path, "drop").count() == 2
+    lenient = feed.read_lenient(spark, path)
+    assert sorted(r.title for r in lenient.collect() if r.title) == ["A", "B"]
+
+
 def _feed_file(scratch, compressed=False):
     if compressed:
         path = os.path.join(scratch, "feed.json.gz")
