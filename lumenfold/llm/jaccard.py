@@ -232,6 +232,8 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 nodes.append(node)
                 sets.append(own)
                 continue
+            if not nodes:  # members are spread by hash, so a block may have none
+                continue
             matrix = matrix or Incidence(nodes, sets)
             others = matrix.linked(own)
             if len(others):
