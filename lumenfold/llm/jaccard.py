@@ -306,7 +306,8 @@ def _visits(members: DataFrame, everyone: bool) -> DataFrame:
     )
     if everyone:  # only then every common n-gram is counted
         fewest = F.least(_fewest_common(F.col("size"), F.col("smallest")), _fewest_common(F.col("size"), F.col("largest")))
-        found = found.where(F.col("common") >= fewest)
+        # Rounding can make the bound for a size in between lower by one than for both ends.
+        found = found.where(F.col("common") >= fewest - 1)
     return found.select("x", "size", "group.group")
 
 

@@ -93,6 +93,25 @@ def test_similar_texts_match_brute_force(spark, monkeypatch, edits, block_grams)
     assert found == {i: (len(sets[i]), expected[i]) for i in texts}
 
 
+def test_links_to_texts_of_a_size_in_between_are_found(spark, monkeypatch):
+    """In each family a text's only partner has near copies that are shorter and longer, and a larger
+    group quotes the words they share, so that most pairs meet in the last comparison only."""
+    monkeypatch.setattr(jaccard, "FREQUENT", 1000)
+    texts, expected = [], {}
+    for family in range(300):
+        word = [f"f{family}w{i}" for i in range(80)]
+        partner = word[1:16]
+        members = [word[:14], partner, partner[1:], [*partner, word[16]]]
+        quoting = [[*word[1:14], *word[20:60], word[60 + i]] for i in range(5)]
+        first = len(texts)
+        texts += [" ".join(text) for text in members + quoting]
+        sets = {i: shingles(texts[i]) for i in range(first, len(texts))}
+        expected |= components(list(sets), lambda a, b: 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]))
+        assert [expected[i] - first for i in sets] == [0] * 4 + [4] * 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == expected
+
+
 def test_similar_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
     monkeypatch.setattr(near_vectors, "BLOCK", 15)
