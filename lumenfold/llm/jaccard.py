@@ -127,7 +127,7 @@ def frequent_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 def _first_columns(docs: DataFrame) -> DataFrame:
     """Each document's doc_id, size, node (a hash of its whole set) and the n-grams it is found by.
 
-    A task gives the n-grams of each node once, with its first document.
+    A task gives the n-grams of each node once, with its first document that has an id.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs))
 
@@ -144,13 +144,16 @@ def _first_columns(docs: DataFrame) -> DataFrame:
         given = set()
         for batch in text_slices(batches):
             sizes, nodes, heads = [], [], []
-            for text in batch.column(1).to_pylist():
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 own = grams(text)
                 node = _node(own)
                 sizes.append(len(own))
                 nodes.append(node)
-                heads.append(own[:0] if node in given else first(own))
-                given.add(node)
+                if doc_id is None or node in given:
+                    heads.append(own[:0])
+                else:
+                    heads.append(first(own))
+                    given.add(node)
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(heads).view(np.int64)))
             yield pa.RecordBatch.from_arrays(

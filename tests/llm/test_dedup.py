@@ -112,6 +112,14 @@ def test_links_to_texts_of_a_size_in_between_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == expected
 
 
+def test_a_copy_without_id_hides_no_links(spark):
+    words = [f"word{i}" for i in range(40)]
+    rows = [(None, " ".join(words)), (1, " ".join(words)), (2, " ".join([*words, "more"]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()}
+    assert found == {None: None, 1: 1, 2: 1}
+
+
 def test_similar_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
     monkeypatch.setattr(near_vectors, "BLOCK", 15)
