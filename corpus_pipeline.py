@@ -30,9 +30,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    others = jaccard.near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near duplicates only what has the smallest id.
+
+    Rows that repeat an id with another text are judged each by its own text.
+    """
+    others = jaccard.near_duplicates(docs).where("component_id <> doc_id").select("doc_id", "text_hash")
+    hashed = docs.withColumn("text_hash", jaccard.text_hash())
+    return hashed.join(others, ["doc_id", "text_hash"], "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -125,7 +125,7 @@ def frequent_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _first_columns(docs: DataFrame) -> DataFrame:
-    """Each document's doc_id, size, node (a hash of its whole set) and the n-grams it is found by.
+    """Each document's doc_id, text_hash, size, node (a hash of its whole set) and the n-grams it is found by.
 
     A task gives the n-grams of each node once, with its first document that has an id.
     """
@@ -157,11 +157,13 @@ def _first_columns(docs: DataFrame) -> DataFrame:
             ends = np.cumsum([0, *map(len, heads)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(heads).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists],
-                ["doc_id", "size", "node", "first"],
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), lists],
+                ["doc_id", "text_hash", "size", "node", "first"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, size bigint, node bigint, first array<bigint>")
+    return docs.select("doc_id", "text", text_hash()).mapInArrow(
+        run, "doc_id bigint, text_hash bigint, size bigint, node bigint, first array<bigint>"
+    )
 
 
 def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,8 +340,13 @@ def _blocks(visits: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
+def text_hash() -> Column:
+    """Tells rows apart that repeat an id with another text."""
+    return F.xxhash64("text").alias("text_hash")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """Every row's doc_id, n_grams and component_id, the smallest doc_id it is linked with."""
+    """Every row's doc_id, text_hash, n_grams and component_id, the smallest doc_id it is linked with."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "jaccard")
 
@@ -348,7 +355,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     first = _first_columns(docs)
-    sets = stored(first.select("doc_id", "size", "node"), "sets")
+    sets = stored(first.select("doc_id", "text_hash", "size", "node"), "sets")
     usable = sets.where("size > 0 and doc_id is not null")
     named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     columns = first.where("size > 0 and doc_id is not null").select(F.explode("first").alias("gram"), "node", "size")
@@ -398,8 +405,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(linked).select(F.col("id").alias("node"), "component")
     grouped_sets = usable.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped_sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    joined = grouped_sets.join(smallest, "component").select("doc_id", F.col("size").alias("n_grams"), "component_id")
-    return joined.union(sets.where("size = 0 or doc_id is null").select("doc_id", "size", "doc_id"))
+    joined = grouped_sets.join(smallest, "component").select(
+        "doc_id", "text_hash", F.col("size").alias("n_grams"), "component_id"
+    )
+    return joined.union(sets.where("size = 0 or doc_id is null").select("doc_id", "text_hash", "size", "doc_id"))
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
