@@ -24,19 +24,25 @@ from lumenfold.session import scratch_path
 from lumenfold.tables import read_table
 
 GROUP = ["source", "lang", "tokenizer"]
+TOKEN_CHARS = 4
 
 
 def count_tokens(docs: DataFrame, ranks: str) -> DataFrame:
-    """doc_id, source, lang and the number of tokens of each whole text (null: 0)."""
+    """doc_id, source, lang and the number of tokens of each whole text (null: 0), also as
+    estimated from its length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe.load(ranks)
         for batch in text_slices(batches):
-            counts = pa.array([len(bpe.encode(text or "")) for text in batch.column(3).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], counts], ["doc_id", "source", "lang", "n_tokens"])
+            texts = [text or "" for text in batch.column(3).to_pylist()]
+            counts = pa.array([len(bpe.encode(text)) for text in texts], pa.int64())
+            estimates = pa.array([len(text) // TOKEN_CHARS for text in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], counts, estimates], ["doc_id", "source", "lang", "n_tokens", "estimate"]
+            )
 
     return docs.select("doc_id", "source", "lang", "text").mapInArrow(
-        run, "doc_id bigint, source string, lang string, n_tokens bigint"
+        run, "doc_id bigint, source string, lang string, n_tokens bigint, estimate bigint"
     )
 
 
@@ -62,19 +68,24 @@ def totals(spark: SparkSession, ledger: str) -> DataFrame:
 
 
 def corpus_totals_job(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token totals of the corpus after its documents labelled as low quality were taken out.
+    """Token totals of all documents, reached by inserts, deletes and revisions.
 
-    The first batch inserts every document. The second deletes those with label ``quality`` 0,
-    using their stored counts.
+    Every document enters with an estimate. Those with label ``quality`` 0 are taken out while the
+    estimates of the others are revised to their counts, and then return with their own counts.
     """
     counts, ledger = scratch_path(spark, "document-tokens"), scratch_path(spark, "token-totals")
     count_tokens(read_table(spark, folder, "documents"), tokenizer_file(byte_bpe.RANKS, tokenizer_dir)).write.parquet(
         counts
     )
     documents = spark.read.parquet(counts).withColumn("tokenizer", F.lit(byte_bpe.RANKS.partition(".")[0]))
-    nothing = F.lit(None).cast("bigint")
-    commit(documents.select(*GROUP, nothing.alias("before"), F.col("n_tokens").alias("after")), ledger, "load")
     poor = read_table(spark, folder, "labels").where("quality = 0").select("doc_id")
-    removed = documents.join(poor, "doc_id", "left_semi")
-    commit(removed.select(*GROUP, F.col("n_tokens").alias("before"), nothing.alias("after")), ledger, "low-quality")
+    held, others = (documents.join(poor, "doc_id", how) for how in ("left_semi", "left_anti"))
+    nothing, estimate, counted = F.lit(None).cast("bigint"), F.col("estimate"), F.col("n_tokens")
+    for batch, changed, before, after in (
+        ("load", documents, nothing, estimate),
+        ("low-quality", held, estimate, nothing),
+        ("counted", others, estimate, counted),
+        ("returned", held, nothing, counted),
+    ):
+        commit(changed.select(*GROUP, before.alias("before"), after.alias("after")), ledger, batch)
     return totals(spark, ledger)

@@ -81,6 +81,19 @@ def test_totals_follow_inserts_revisions_deletes_and_replays(spark, scratch):
     assert [tuple(r) for r in token_counts.totals(spark, ledger).collect()] == [("a", "en", "t", 2, 17)]
 
 
+def test_corpus_totals_cover_every_document(spark, scratch):
+    rows = odd_rows()
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    labels = [(3, 0), (5, 0), (6, 1), (50, 0), (None, 0), (7, None)]
+    spark.createDataFrame(labels, "doc_id bigint, quality int").write.parquet(f"{scratch}/labels.parquet")
+    bpe, expected = byte_bpe.load(RANKS), {}
+    for _, text, lang, source, _ in rows:
+        docs, tokens = expected.get((source, lang), (0, 0))
+        expected[source, lang] = docs + 1, tokens + len(bpe.encode(text or ""))
+    found = token_counts.corpus_totals_job(spark, scratch).collect()
+    assert {(r.source, r.lang): (r.docs, r.tokens) for r in found} == expected
+
+
 def test_empty_tables(spark, scratch):
     empty = spark.createDataFrame([], SCHEMA)
     token_files.write(empty, f"{scratch}/empty", WORDS)
