@@ -10,7 +10,9 @@ The model is trained on at most ``TRAINING_DOCUMENTS`` labelled texts, picked by
 ids; their features are collected to the driver, a few kilobytes a text. Most words say nothing
 about toxicity but would still be fitted to the few toxic texts. So only features get weights that
 occur in ``MIN_DOCUMENTS`` training texts or more and whose share among toxic ones differs from
-that among the others by more than ``MIN_DEVIATIONS`` standard errors. Training is deterministic.
+that among the others by more than ``MIN_DEVIATIONS`` standard errors. These get factors too, and so
+do all features in a share of ``PAIRED_SHARE`` of the training texts or more, because words that say
+nothing alone may do so in pairs. Training is deterministic.
 
 Nothing but the text enters a score. Null and empty texts have no features and score low. Without
 any labelled row, every text scores 0.5. Rows with repeated or null ids are scored like others.
@@ -38,6 +40,7 @@ FACTORS = 4
 TRAINING_DOCUMENTS = 20_000
 MIN_DOCUMENTS = 4
 MIN_DEVIATIONS = 4
+PAIRED_SHARE = 0.02
 STEM_LETTERS = range(4, 9)
 EPOCHS = 12
 RATE = 0.2
@@ -70,7 +73,7 @@ class Model:
 
     @cached_property
     def memo(self) -> Memo:
-        """Per word the places that have a weight; none for most words."""
+        """Per word the places that have a weight or factors; none for most words."""
         used = (self.weights != 0) | self.factors.any(axis=1)
 
         def weighted(word: str) -> bytes:
@@ -104,14 +107,21 @@ def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return differs & (toxic + clean >= MIN_DOCUMENTS)
 
 
+def _frequent(rows: list[np.ndarray]) -> np.ndarray:
+    """Which places hold features of enough texts to learn from their pairs."""
+    texts = np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=DIMENSIONS)
+    return texts >= max(MIN_DOCUMENTS, PAIRED_SHARE * len(rows))
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
     """Train by stochastic gradient descent with per-weight rates (AdaGrad) on logistic loss."""
     telling = _telling(rows, labels)
-    rows = [places[telling[places]] for places in rows]
+    paired = telling | _frequent(rows)
+    rows = [places[paired[places]] for places in rows]
     rng = np.random.default_rng(seed)
     share = (labels.sum() + 1) / (len(labels) + 2)
     model = Model(float(np.log(share / (1 - share))), np.zeros(DIMENSIONS, np.float32), np.zeros((DIMENSIONS, FACTORS), np.float32))
-    model.factors[telling] = rng.normal(0, 0.01, (int(telling.sum()), FACTORS))
+    model.factors[paired] = rng.normal(0, 0.01, (int(paired.sum()), FACTORS))
     past_w = np.full(DIMENSIONS, 1.0, np.float32)
     past_v = np.full((DIMENSIONS, FACTORS), 1.0, np.float32)
     for _ in range(EPOCHS):
@@ -122,7 +132,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
             if abs(error) < 0.01 or not len(places):
                 continue
             vectors = model.factors[places]
-            step_w = error + DECAY * model.weights[places]
+            step_w = (error + DECAY * model.weights[places]) * telling[places]
             step_v = error * (vectors.sum(axis=0) - vectors) + DECAY * vectors
             past_w[places] += step_w**2
             past_v[places] += step_v**2
