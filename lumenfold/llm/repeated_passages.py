@@ -176,12 +176,13 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 def _sift(runs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """The runs that occur again as a whole, and those to split further: of each different run that
     shares its core with others, one."""
-    cores = runs.groupBy("core").agg(
-        F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ")
-    )
-    shared = _stored(runs.join(cores.where("n > 1").drop("n"), "core"), path)
+    # Stored, both are plain sides of a join, whose other side Spark can split where a core is frequent.
+    cores = runs.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+    cores = _stored(cores.where("n > 1").select("core", "differ"), f"{path}-cores")
+    shared = _stored(runs.join(cores, "core"), path)
     mixed = shared.where("differ")
     kinds = mixed.groupBy("core", "whole").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*_PLACE)).alias("one"))
+    kinds = _stored(kinds, f"{path}-kinds")
     again = mixed.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"], "left_semi")
     return shared.where("not differ").unionByName(again).select(_PLACE), kinds.select("one.*")
 
