@@ -286,3 +286,34 @@ FROM cars GROUP BY 1
 
 def by_model_year_job(spark: SparkSession, folder: str) -> DataFrame:
     return by_model_year(_cars(spark, folder))
+
+
+def mileage_by_weight_class(cars: DataFrame) -> DataFrame:
+    """Cars and their known mileage per origin and weight class, for analysts who write SQL.
+
+    The classifier is a Python function that SQL text calls by name, on batches of rows.
+    """
+    spark = cars.sparkSession
+    register_weight_class(spark)
+    return spark.sql(
+        """
+        SELECT origin, weight_class, count(*) AS cars, avg(miles_per_gallon) AS mean_mpg,
+               min(miles_per_gallon) AS min_mpg, max(miles_per_gallon) AS max_mpg
+        FROM (SELECT origin, miles_per_gallon, weight_class(weight_in_lbs, cylinders) AS weight_class FROM {cars})
+        GROUP BY origin, weight_class
+        """,
+        cars=cars,
+    )
+
+
+CARS_MILEAGE_BY_WEIGHT_CLASS_SQL = f"""
+SELECT c.origin, w.weight_class, CAST(count(*) AS BIGINT) AS cars, avg(miles_per_gallon) AS mean_mpg,
+       min(miles_per_gallon) AS min_mpg, max(miles_per_gallon) AS max_mpg
+FROM cars c JOIN (SELECT DISTINCT weight_in_lbs, cylinders, weight_class FROM ({CARS_WEIGHT_CLASS_SQL})) w
+  ON c.weight_in_lbs IS NOT DISTINCT FROM w.weight_in_lbs AND c.cylinders IS NOT DISTINCT FROM w.cylinders
+GROUP BY 1, 2
+"""
+
+
+def mileage_by_weight_class_job(spark: SparkSession, folder: str) -> DataFrame:
+    return mileage_by_weight_class(read_table(spark, folder, "cars"))

@@ -257,3 +257,52 @@ WHERE b.price <> 0
 
 def monthly_returns_job(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_returns(_prices(spark, folder))
+
+
+def market_index(prices: DataFrame, base: float = 100.0) -> DataFrame:
+    """Equal-weighted monthly index over all symbols, from the first priced month to the last.
+
+    A symbol's price for a month is the one on its latest date; it has none if that date carries
+    different ones. ``mean_ratio`` is the mean of this month's prices over the previous month's, for
+    the ``symbols`` priced in both, and the index is ``base`` times the product of all ratios so far. A
+    month without any leaves it unchanged.
+    """
+    usable = _dated(prices).where(F.col("day").isNotNull() & (F.col("price") > 0))
+    month = F.trunc("day", "month").alias("month")
+    per_day = usable.groupBy("symbol", month, "day").agg(F.min("price").alias("least"), F.max("price").alias("most"))
+    monthly = per_day.groupBy("symbol", "month").agg(F.max_by(F.struct("least", "most"), "day").alias("last"))
+    monthly = monthly.where("last.least = last.most").select("symbol", "month", F.col("last.least").alias("price"))
+    by_month = Window.partitionBy("symbol").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    ratios = monthly.select("month", F.when(follows, F.col("price") / F.lag("price").over(by_month)).alias("ratio"))
+    found = ratios.groupBy("month").agg(F.count("ratio").alias("symbols"), F.avg("ratio").alias("mean_ratio"))
+    # From here on there is one row per calendar month, however many symbols there are.
+    until = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), F.col("month"))
+    months = F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("m")
+    gaps = found.withColumn("until", until).select("month", "symbols", "mean_ratio", months)
+    own = F.col("m") == F.col("month")
+    calendar = gaps.select(
+        F.col("m").alias("month"), F.when(own, F.col("symbols")).otherwise(0).alias("symbols"),
+        F.when(own, F.col("mean_ratio")).alias("mean_ratio"),
+    )
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    level = F.lit(base) * F.product(F.coalesce("mean_ratio", F.lit(1.0))).over(so_far)
+    return calendar.withColumn("index_level", level)
+
+
+STOCK_MARKET_INDEX_SQL = f"""
+WITH k AS (SELECT symbol, {_DUCK_DAY} AS day, price FROM stock_prices WHERE price > 0),
+d AS (SELECT symbol, date_trunc('month', day) AS month, day, min(price) AS a, max(price) AS b FROM k
+      WHERE day IS NOT NULL GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY symbol, month ORDER BY day DESC) = 1),
+m AS (SELECT symbol, CAST(month AS DATE) AS month, a AS price FROM d WHERE a = b),
+c AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM m),
+r AS (SELECT x.month, CAST(count(*) AS BIGINT) AS symbols, avg(x.price / y.price) AS mean_ratio
+      FROM m x JOIN m y ON x.symbol = y.symbol AND y.month = x.month - INTERVAL 1 MONTH GROUP BY 1)
+SELECT c.month, coalesce(symbols, 0) AS symbols, mean_ratio,
+       100 * product(coalesce(mean_ratio, 1)) OVER (ORDER BY c.month) AS index_level
+FROM c LEFT JOIN r ON c.month = r.month
+"""
+
+
+def market_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    return market_index(read_table(spark, folder, "stock_prices"))

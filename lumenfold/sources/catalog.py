@@ -72,3 +72,19 @@ def insert_rows(spark: SparkSession, database: str, table: str, ddl: str, query:
     spark.sql(f"INSERT INTO {name} SELECT * FROM _lumenfold_insert_source")
     spark.catalog.dropTempView("_lumenfold_insert_source")
     return name
+
+
+def create_partitioned(
+    spark: SparkSession, database: str, table: str, ddl: str, partition: str, path: str | None = None
+) -> str:
+    """Create a Parquet table partitioned by ``partition`` if it is absent, over the files at ``path`` if given."""
+    name = f"{_quote(database)}.{_quote(table)}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    location = f" LOCATION {_literal(path)}" if path else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet PARTITIONED BY ({_quote(partition)}){location}")
+    return name
+
+
+def insert_into(name: str, rows: DataFrame) -> None:
+    """Append ``rows`` to the table ``name``, matching columns by name."""
+    rows.sparkSession.sql(f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=rows)
