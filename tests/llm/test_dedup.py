@@ -120,7 +120,22 @@ def test_a_copy_without_id_hides_no_links(spark):
     assert found == {None: None, 1: 1, 2: 1}
 
 
-def test_similar_vectors_match_brute_force(spark, monkeypatch):
+def test_nearest_cells_hold_most_links(spark):
+    """Each vector has a partner at exactly the least cosine that counts, the hardest to find."""
+    rng = np.random.default_rng(3)
+    vectors = near_vectors._unit(rng.normal(size=(10_000, 64)))
+    aside = rng.normal(size=vectors.shape)
+    aside = near_vectors._unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    partners = 0.9501 * vectors + math.sqrt(1 - 0.9501**2) * aside
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([vectors, partners]))]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = near_vectors.near_duplicates(table).collect()
+    assert sum(r.n_links for r in found) >= 0.95 * len(rows)
+    assert all(r.component_id in (r.vec_id, r.vec_id - 10_000) and r.n_links <= 1 for r in found)
+
+
+@pytest.mark.parametrize("visits", [None, 100])
+def test_similar_vectors_match_brute_force(spark, monkeypatch, visits):
     monkeypatch.setattr(near_vectors, "CELL_VECTORS", 20)
     monkeypatch.setattr(near_vectors, "BLOCK", 15)
     rng = np.random.default_rng(2)
@@ -136,7 +151,7 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch):
 
     expected = components(list(vectors), linked)
     rows = spark.createDataFrame(list(vectors.items()), "vec_id bigint, embedding array<double>")
-    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(rows).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_duplicates(rows, visits=visits).collect()}
     assert found == {i: (sum(linked(i, j) for j in vectors if j != i), expected[i]) for i in vectors}
 
 
