@@ -36,6 +36,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,6 +71,11 @@ def grams(text: str | None) -> np.ndarray:
     return out[np.concatenate([[True], out[1:] != out[:-1]])]
 
 
+def _unpacked(text: bytes) -> np.ndarray:
+    """The n-grams of a compressed text. Texts are what tasks exchange: they take far less room than hashes."""
+    return grams(zstandard.decompress(text).decode())
+
+
 def _node(own: np.ndarray) -> int:
     """The name of a set of n-grams."""
     return int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
@@ -223,24 +229,23 @@ class Incidence:
 def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One link (a, b) for each visitor that has any in a block.
 
-    Rows (group, i, j, visits, node, grams) come sorted by the first four, so a block's members
+    Rows (group, i, j, visits, node, packed) come sorted by the first four, so a block's members
     are complete when its first visitor comes. Holds one block of members.
     """
     block, nodes, sets, matrix = None, [], [], None
-    for batch in text_slices(batches, "grams"):
+    for batch in text_slices(batches, "packed"):
         a, b = [], []
-        for *place, visits, node, own in zip(*(column.to_pylist() for column in batch.columns)):
-            own = np.frombuffer(own, np.uint64)
+        for *place, visits, node, packed in zip(*(column.to_pylist() for column in batch.columns)):
             if place != block:
                 block, nodes, sets, matrix = place, [], [], None
             if not visits:
                 nodes.append(node)
-                sets.append(own)
+                sets.append(_unpacked(packed))
                 continue
             if not nodes:  # members are spread by hash, so a block may have none
                 continue
             matrix = matrix or Incidence(nodes, sets)
-            others = matrix.linked(own)
+            others = matrix.linked(_unpacked(packed))
             if len(others):
                 a.append(node)
                 b.append(int(others[0]))
@@ -248,15 +253,15 @@ def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _linked(pairs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) that reach the threshold; ``rows`` holds each node's n-grams."""
+    """Those of ``pairs`` (a, b) that reach the threshold; ``rows`` holds each node's compressed text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "grams_a"):
-            sets = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(i)] for i in (2, 3))
+        for batch in text_slices(batches, "packed_a"):
+            sets = ((_unpacked(text) for text in batch.column(i).to_pylist()) for i in (2, 3))
             yield batch.select(["a", "b"]).filter(pa.array([_overlaps(a, b) for a, b in zip(*sets)], pa.bool_()))
 
-    sides = [rows.select(F.col("node").alias(x), F.col("grams").alias(f"grams_{x}")) for x in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+    sides = [rows.select(F.col("node").alias(x), F.col("packed").alias(f"packed_{x}")) for x in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "packed_a", "packed_b").mapInArrow(
         run, "a bigint, b bigint"
     )
 
@@ -354,8 +359,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    first = _first_columns(docs)
-    sets = stored(first.select("doc_id", "text_hash", "size", "node"), "sets")
+    first = stored(_first_columns(docs), "sets")
+    sets = first.drop("first")
     usable = sets.where("size > 0 and doc_id is not null")
     named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
     columns = first.where("size > 0 and doc_id is not null").select(F.explode("first").alias("gram"), "node", "size")
@@ -366,18 +371,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "shared",
     )
 
-    def own_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor()
         for batch in text_slices(batches):
-            sets = [grams(text) for text in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
             # Another row may repeat the id with another text.
-            same = pa.array([_node(own) == node for own, node in zip(sets, batch.column(0).to_pylist())])
-            own = pa.array([own.tobytes() for own in sets], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), own], ["node", "grams"]).filter(same)
+            same = pa.array([_node(grams(text)) == node for text, node in zip(texts, batch.column(0).to_pylist())])
+            packed = pa.array([packer.compress((text or "").encode()) for text in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["node", "packed"]).filter(same)
 
-    def rows_of(nodes: DataFrame, name: str) -> DataFrame:
-        """The n-grams of each of ``nodes``."""
-        texts = docs.select("doc_id", "text").join(named.join(nodes, "node", "left_semi"), "doc_id")
-        return stored(texts.select("node", "text").mapInArrow(own_grams, "node bigint, grams binary"), name)
+    compared = named.join(shared.select("node").distinct(), "node").select("node", "doc_id")
+    texts = docs.select("doc_id", "text").join(compared, "doc_id").select("node", "text")
+    texts = stored(texts.mapInArrow(pack, "node bigint, packed binary"), "texts")
 
     row = F.struct("node", "size")
     picks = [F.max_by(row, F.xxhash64("node", F.lit(i))) for i in range(LEADERS)]
@@ -386,7 +391,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
     led = led.where((F.col("node") > F.col("leader.node")) | ~own_leader)
     pairs = stored(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "candidates")
-    linked = stored(_linked(pairs, rows_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "led")), "links")
+    linked = stored(_linked(pairs, texts), "links")
 
     for name, everyone in (("main", False), ("rest", True)):
         known = components(linked).select(F.col("id").alias("node"), F.col("component").alias("group"))
@@ -395,8 +400,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         sizes = named.join(known, "node", "left").select("node", "size", group)
         blocks = stored(_blocks(_visits(members, everyone), sizes), f"{name}-blocks")
         met = (
-            blocks.join(rows_of(blocks.select("node"), f"{name}-rows"), "node")
-            .select("group", "i", "j", "visits", "node", "grams")
+            blocks.join(texts, "node")
+            .select("group", "i", "j", "visits", "node", "packed")
             .repartition("group", "i", "j")
             .sortWithinPartitions("group", "i", "j", "visits")
             .mapInArrow(_multiply, "a bigint, b bigint")
