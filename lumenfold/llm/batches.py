@@ -28,7 +28,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
 
 
 class Memo(dict):
-    """Remembers ``fn`` of the first ``limit`` keys asked for, the frequent ones among them."""
+    """Remembers ``fn`` of the first ``limit`` keys asked for, the frequent ones among them.
+
+    A process keeps only the memo that it is filling: Spark hands its Python processes from one
+    operator to the next, and what earlier ones remembered would add up.
+    """
+
+    _filled: Memo | None = None
 
     def __init__(self, fn: Callable[[str], bytes], limit: int = 1_000_000):
         super().__init__()
@@ -36,6 +42,13 @@ class Memo(dict):
 
     def __missing__(self, key: str) -> bytes:
         value = self._fn(key)
+        self.remember(key, value)
+        return value
+
+    def remember(self, key: str, value: bytes) -> None:
+        if Memo._filled is not self:
+            if Memo._filled is not None:
+                Memo._filled.clear()
+            Memo._filled = self
         if len(self) < self._limit:
             self[key] = value
-        return value

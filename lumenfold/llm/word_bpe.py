@@ -15,6 +15,8 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
+from lumenfold.llm.batches import Memo
+
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 MEMO_CHUNKS = 1_000_000
@@ -24,11 +26,11 @@ ID_BYTES = 4
 _WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
-class WordBPE(dict):
+class WordBPE(Memo):
     """Memo of chunk -> serialized ids that encodes what it lacks."""
 
     def __init__(self, path: str):
-        super().__init__()
+        super().__init__(self._encoded, MEMO_CHUNKS)
         self._whole = Tokenizer.from_file(path)
         self._whole.encode_special_tokens = True  # their strings in a text are ordinary text
         self._model = self._whole.model
@@ -37,19 +39,20 @@ class WordBPE(dict):
         self._letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, chunk: str) -> bytes:
+        ids = self._encoded(chunk)
+        if len(chunk) <= MEMO_CHARS:
+            self.remember(chunk, ids)  # when full, the chunks seen first stay: they are the frequent ones
+        return ids
+
+    def _encoded(self, chunk: str) -> bytes:
         if _WORD.fullmatch(chunk):
             lower = chunk.lower()
             if lower != chunk:
-                ids = self[lower]
-            else:
-                ids = _pack([t.id for t in self._model.tokenize(chunk.translate(self._letters))])
-        elif chunk[-1:] in (".", ",") and _WORD.fullmatch(chunk, 0, len(chunk) - 1):
-            ids = self[chunk[:-1]] + self[chunk[-1:]]
-        else:
-            ids = _pack(self._whole.encode(chunk, add_special_tokens=False).ids)
-        if len(chunk) <= MEMO_CHARS and len(self) < MEMO_CHUNKS:
-            self[chunk] = ids  # when full, the chunks seen first stay: they are the frequent ones
-        return ids
+                return self[lower]
+            return _pack([t.id for t in self._model.tokenize(chunk.translate(self._letters))])
+        if chunk[-1:] in (".", ",") and _WORD.fullmatch(chunk, 0, len(chunk) - 1):
+            return self[chunk[:-1]] + self[chunk[-1:]]
+        return _pack(self._whole.encode(chunk, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """Serialized ids of ``text``; none for null or empty text."""
