@@ -17,16 +17,29 @@ from lumenfold.session import scratch_path
 from lumenfold.tables import read_table
 
 
+def _held(docs: DataFrame) -> DataFrame:
+    """doc_id, text and everything else as one column, so that no operator's columns clash with the table's."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("document"))
+
+
+def _released(held: DataFrame, columns: list[str], text: Column | None = None) -> DataFrame:
+    """The ``columns`` of what :func:`_held` packed, with a new ``text`` and its length if given."""
+    changed = {"text": F.col("text") if text is None else text}
+    if text is not None:
+        changed["n_chars"] = F.char_length(text).cast("bigint")
+    return held.select(*[changed.get(c, F.col("document")[c]).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold; learns from the table ``labels``."""
     labels = read_table(spark, folder, "labels").where(~toxicity.is_held_out())
-    scored = toxicity.score(docs, toxicity.train(docs, labels))
-    return scored.where(F.col("score") < toxicity.THRESHOLD).select(docs.columns)
+    scored = toxicity.score(_held(docs), toxicity.train(docs, labels))
+    return _released(scored.where(F.col("score") < toxicity.THRESHOLD), docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the lines that a document with a smaller id holds."""
-    return _with_new_text(line_dedup.remove_seen_lines(docs), F.col("text"), docs.columns)
+    return _released(line_dedup.remove_seen_lines(_held(docs)), docs.columns, F.col("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,14 +48,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     Rows that repeat an id with another text are judged each by its own text.
     """
     others = jaccard.near_duplicates(docs).where("component_id <> doc_id").select("doc_id", "text_hash")
-    hashed = docs.withColumn("text_hash", jaccard.text_hash())
-    return hashed.join(others, ["doc_id", "text_hash"], "left_anti").select(docs.columns)
+    hashed = _held(docs).withColumn("text_hash", jaccard.text_hash())
+    return _released(hashed.join(others, ["doc_id", "text_hash"], "left_anti"), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with every secret replaced by a mark."""
-    found = secrets.find(docs)
-    return _with_new_text(found, secrets.redacted(F.col("text"), secrets.ordered(*secrets.KINDS)), docs.columns)
+    found = secrets.find(_held(docs))
+    return _released(found, docs.columns, secrets.redacted(F.col("text"), secrets.ordered(*secrets.KINDS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,11 +63,6 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return packing.pack(docs, tokenizer_file(word_bpe.VOCABULARY))
 
 
-def _with_new_text(docs: DataFrame, text: Column, columns: list[str]) -> DataFrame:
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast("bigint")).select(columns)
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
