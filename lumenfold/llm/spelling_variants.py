@@ -8,6 +8,9 @@ the word in at most one inserted, deleted or replaced character; after that, onl
 States that reach the end of a word with one edit and nothing left are that word's neighbours. As
 nodes are where words part, a long word takes few rounds.
 
+Near the first node many edges leave each other one, so edits are not allowed in the first half of a
+word. Those are found in a second trie, in which all words are spelled backwards.
+
 The first node has at most one edge per letter, so its edges are broadcast. A word is told by a
 128-bit hash. Letters are A-Z, a-z and U+00C0 to U+00FF; only A-Z is lower-cased. Null texts hold no
 words. Without words the result is empty. Other columns are ignored.
@@ -103,22 +106,26 @@ def _after(taken: Column) -> Column:
 
 
 def _edited(met: DataFrame) -> DataFrame:
-    """Where words without an edit so far, met with edges as (id, rest, label, child), can go on to."""
+    """Where words without an edit so far, met with edges as (id, rest, exact, label, child), can go on to.
+
+    The next ``exact`` letters may not be edited.
+    """
     size = F.length("label")
-    ways = [F.when(F.startswith("rest", "label"), F.struct(_after(size), F.lit(0).alias("edits")))]
+    left = F.greatest(F.col("exact") - size, F.lit(0)).alias("exact")
+    ways = [F.when(F.startswith("rest", "label"), F.struct(_after(size), left, F.lit(0).alias("edits")))]
+    agree = (size >= F.col("exact")) & (F.substring("rest", F.lit(1), F.col("exact")) == F.substring("label", F.lit(1), F.col("exact")))
     for more in (-1, 0, 1):  # the word lacks a letter of the edge, has another one, or one too many
         taken = F.substring("rest", F.lit(1), size + more)
-        fits = (F.length(taken) == size + more) & (F.levenshtein(taken, "label", 1) == 1)
-        ways.append(F.when(fits, F.struct(_after(size + more), F.lit(1).alias("edits"))))
+        fits = agree & (F.length(taken) == size + more) & (F.levenshtein(taken, "label", 1) == 1)
+        ways.append(F.when(fits, F.struct(_after(size + more), left, F.lit(1).alias("edits"))))
     return met.select("id", F.col("child").alias("node"), F.explode(F.array_compact(F.array(*ways))).alias("to")).select(
-        "id", "node", "to.rest", "to.edits"
+        "id", "node", "to.*"
     )
 
 
-def neighbours(counted: DataFrame) -> DataFrame:
-    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart, both ways round."""
+def _walk(counted: DataFrame, folder: str) -> DataFrame:
+    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart in the later half."""
     spark = counted.sparkSession
-    folder = scratch_path(spark, "spelling-trie")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
@@ -127,15 +134,19 @@ def neighbours(counted: DataFrame) -> DataFrame:
     prefixes = counted.select("word").mapInArrow(_prefixes, "id binary, place int, key binary, next string")
     edges = stored(_edges(counted, stored(prefixes, "prefixes")), "edges")
     root = _id(F.lit(""))
-    states = counted.select("id", root.alias("node"), F.col("word").alias("rest"), F.lit(0).alias("edits"))
+    half = F.floor((F.length("word") - 1) / 2).cast("int").alias("exact")
+    states = counted.select("id", root.alias("node"), F.col("word").alias("rest"), half, F.lit(0).alias("edits"))
     leaving, rounds, found = F.broadcast(edges.where(F.col("node") == root)), 0, None
     while not states.isEmpty():
         fresh, edited = states.where("edits = 0"), states.where("edits = 1")
-        agreeing = edited.withColumn("first", F.substring("rest", 1, 1)).join(leaving, ["node", "first"])
-        agreeing = agreeing.where(F.startswith("rest", "label")).select(
-            "id", F.col("child").alias("node"), _after(F.length("label")), "edits"
-        )
-        moved = stored(_edited(fresh.join(leaving, "node")).union(agreeing), f"round-{rounds}")
+        first = F.substring("rest", 1, 1).alias("first")
+        # Only words past their first half meet every edge of a node, and there few edges leave one.
+        begun = fresh.where("exact > 0").select("*", first).join(leaving, ["node", "first"])
+        columns = ["id", "rest", "exact", "label", "child"]
+        moved = _edited(begun.select(*columns).union(fresh.where("exact = 0").join(leaving, "node").select(*columns)))
+        agreeing = edited.select("*", first).join(leaving, ["node", "first"]).where(F.startswith("rest", "label"))
+        agreeing = agreeing.select("id", F.col("child").alias("node"), _after(F.length("label")), "exact", "edits")
+        moved = stored(moved.union(agreeing), f"round-{rounds}")
         done = moved.where("edits = 1 and rest = ''").select("id", F.col("node").alias("near"))
         found = done if found is None else found.union(done)
         states, leaving, rounds = moved.where("edits = 0 or rest <> ''"), edges, rounds + 1
@@ -144,6 +155,18 @@ def neighbours(counted: DataFrame) -> DataFrame:
     return found.distinct().join(counted.select(F.col("id").alias("near")), "near").select("id", "near")
 
 
+def neighbours(counted: DataFrame) -> DataFrame:
+    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart, both ways round."""
+    folder = scratch_path(counted.sparkSession, "spelling-trie")
+    back = counted.select("id", F.reverse("word").alias("word"))
+    back = back.select(_id(F.col("word")).alias("back"), "word", F.col("id").alias("own"))
+    found = _walk(back.select(F.col("back").alias("id"), "word"), f"{folder}/back")
+    for name in ("id", "near"):
+        names = back.select(F.col("back").alias(name), F.col("own").alias(f"own_{name}"))
+        found = found.join(names, name).drop(name)
+    return _walk(counted.select("id", "word"), f"{folder}/forth").union(found.select("own_id", "own_near")).distinct()
+
+
 def _roots(forms: DataFrame) -> DataFrame:
     """(word, root) from (word, form): where following forms ends. Each round doubles the steps taken."""
     links = forms.select("word", F.col("form").alias("root")).checkpoint()
