@@ -3,15 +3,17 @@
 The words form a trie kept as a table of edges, each labelled with the characters up to the next
 node: a place where words part or one ends. Every word then walks the whole trie at once, as a
 frontier of states (word, node, rest of the word, edits). A round joins the frontier with the edges
-that leave its nodes. A state without an edit may follow any edge that differs from what is left of
-the word in at most one inserted, deleted or replaced character; after that, only edges that agree.
-States that reach the end of a word with one edit and nothing left are that word's neighbours. As
-nodes are where words part, a long word takes few rounds.
+that leave its nodes. A state without an edit may follow an edge that agrees with the rest of the
+word, has one character more, or one other character that is greater; after that, only edges that
+agree. States that reach the end of a word with one edit and nothing left are pairs of neighbours,
+each found from one side only. As nodes are where words part, a long word takes few rounds.
 
 Near the first node many edges leave each other one, so edits are not allowed in the first half of a
-word. Those are found in a second trie, in which all words are spelled backwards.
+word. Those are found by the same words spelled backwards, which have a first node of their own. An
+edge also carries a bit mask of the letter pairs that follow it, and a state with an edit goes on
+only where the next letters of its word may follow.
 
-The first node has at most one edge per letter, so its edges are broadcast. A word is told by a
+A first node has at most one edge per letter, so their edges are broadcast. A word is told by a
 128-bit hash. Letters are A-Z, a-z and U+00C0 to U+00FF; only A-Z is lower-cased. Null texts hold no
 words. Without words the result is empty. Other columns are ignored.
 """
@@ -22,6 +24,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,6 +36,8 @@ from lumenfold.session import scratch_path
 MIN_LETTERS = 5
 MIN_COUNT = 3
 COUNTED = 500_000
+AHEAD = 2
+FORTH, BACK = ">", "<"
 _WORD = re.compile("[A-Za-zÀ-ÿ]{%d,}" % MIN_LETTERS)
 _UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
@@ -62,20 +67,21 @@ def words(texts: DataFrame) -> DataFrame:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each word's prefixes from one letter on: (id, place, key, next letter or none at the end).
+    """Each spelling's prefixes from its mark on: (id, place, key, the next letters, none at the end).
 
-    A key is the hash of the prefix; that of the whole word is its id.
+    A key is the hash of the prefix; that of the whole spelling is its id.
     """
     for batch in batches:
-        for word in batch.column(0).to_pylist():
+        for spelled in batch.column(0).to_pylist():
             state, keys = hashlib.md5(usedforsecurity=False), []
-            for letter in word:
+            for letter in spelled:
                 state.update(letter.encode())
                 keys.append(state.digest())
-            count = len(word)
+            count = len(spelled)
             columns = [pa.array([keys[-1]] * count, pa.binary()), pa.array(range(1, count + 1), pa.int32())]
+            following = [spelled[at : at + AHEAD] for at in range(1, count + 1)]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(keys, pa.binary()), pa.array([*word[1:], ""])], ["id", "place", "key", "next"]
+                [*columns, pa.array(keys, pa.binary()), pa.array(following)], ["id", "place", "key", "next"]
             )
 
 
@@ -83,30 +89,42 @@ def _id(word: Column) -> Column:
     return F.unhex(F.md5(word.cast("binary")))
 
 
-def _edges(counted: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The trie's edges (node, first, label, child): ``label`` leads on to ``child`` and starts with ``first``."""
-    nodes = prefixes.groupBy("key").agg(F.min("next").alias("least"), F.max("next").alias("most"))
-    nodes = nodes.where("least = '' or least <> most").select("key")
+def _bit(letters: Column) -> Column:
+    """One of 64 bits for the first letters of a text."""
+    place = F.pmod(F.hash(F.substring(letters, 1, AHEAD)), F.lit(64))
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def _edges(spellings: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The trie's edges (node, first, label, child, ahead).
+
+    ``label`` leads on to ``child`` and starts with ``first``; ``ahead`` has the bits of what follows.
+    """
+    letter = F.substring("next", 1, 1)
+    nodes = prefixes.groupBy("key").agg(
+        F.min(letter).alias("least"), F.max(letter).alias("most"), F.min("place").alias("depth"), F.bit_or(_bit(F.col("next"))).alias("ahead")
+    )
+    nodes = nodes.where("depth = 1 or least = '' or least <> most").select("key", "ahead")
     # A word's length bounds its list.
-    stops = prefixes.join(nodes, "key").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("place", "key"))).alias("stops"))
-    start = F.struct(F.lit(0).alias("place"), _id(F.lit("")).alias("key"))
-    steps = stops.select("id", F.explode(F.arrays_zip(F.concat(F.array(start), "stops").alias("a"), F.col("stops").alias("b"))))
+    stops = prefixes.select("id", "place", "key").join(nodes, "key").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("place", "key", "ahead"))).alias("stops")
+    )
+    later = F.slice("stops", F.lit(2), F.size("stops"))
+    steps = spellings.select("id", "spelled").join(stops, "id").select("spelled", F.explode(F.arrays_zip(F.col("stops").alias("a"), later.alias("b"))))
     steps = steps.where("col.b is not null").select(
-        "id", F.col("col.a.key").alias("node"), F.col("col.b.key").alias("child"), "col.a.place", F.col("col.b.place").alias("end")
+        F.col("col.a.key").alias("node"), F.col("col.b.key").alias("child"), F.col("col.b.ahead").alias("ahead"),
+        F.substring("spelled", F.col("col.a.place") + 1, F.col("col.b.place") - F.col("col.a.place")).alias("label"),
     )
-    # Words that share an edge agree on it, so any of them spells its label.
-    steps = steps.groupBy("node", "child").agg(F.min(F.struct("id", "place", "end")).alias("step"))
-    steps = steps.select("node", "child", "step.*").join(counted.select("id", "word"), "id")
-    label = F.substring("word", F.col("place") + 1, F.col("end") - F.col("place")).alias("label")
-    return steps.select("node", label, "child").withColumn("first", F.substring("label", 1, 1))
+    # Words that share an edge agree on it.
+    return steps.distinct().withColumn("first", F.substring("label", 1, 1))
 
 
 def _after(taken: Column) -> Column:
     return F.substring("rest", taken + 1, F.length("rest")).alias("rest")
 
 
-def _edited(met: DataFrame) -> DataFrame:
-    """Where words without an edit so far, met with edges as (id, rest, exact, label, child), can go on to.
+def _moved(met: DataFrame) -> DataFrame:
+    """Where words without an edit so far, met with edges as (id, rest, exact, label, child, ahead), can go on to.
 
     The next ``exact`` letters may not be edited.
     """
@@ -114,57 +132,55 @@ def _edited(met: DataFrame) -> DataFrame:
     left = F.greatest(F.col("exact") - size, F.lit(0)).alias("exact")
     ways = [F.when(F.startswith("rest", "label"), F.struct(_after(size), left, F.lit(0).alias("edits")))]
     agree = (size >= F.col("exact")) & (F.substring("rest", F.lit(1), F.col("exact")) == F.substring("label", F.lit(1), F.col("exact")))
-    for more in (-1, 0, 1):  # the word lacks a letter of the edge, has another one, or one too many
+    for more in (-1, 0):  # the word lacks a letter of the edge, or has a smaller one
         taken = F.substring("rest", F.lit(1), size + more)
-        fits = agree & (F.length(taken) == size + more) & (F.levenshtein(taken, "label", 1) == 1)
+        follows = _bit(_after(size + more)).bitwiseAND(F.col("ahead")) != 0
+        fits = agree & (F.length(taken) == size + more) & follows & (taken < F.col("label") if more == 0 else F.lit(True))
+        fits = fits & (F.levenshtein(taken, "label", 1) == 1)
         ways.append(F.when(fits, F.struct(_after(size + more), left, F.lit(1).alias("edits"))))
     return met.select("id", F.col("child").alias("node"), F.explode(F.array_compact(F.array(*ways))).alias("to")).select(
         "id", "node", "to.*"
     )
 
 
-def _walk(counted: DataFrame, folder: str) -> DataFrame:
-    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart in the later half."""
+def neighbours(counted: DataFrame) -> DataFrame:
+    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart, both ways round."""
     spark = counted.sparkSession
+    folder = scratch_path(spark, "spelling-trie")
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    prefixes = counted.select("word").mapInArrow(_prefixes, "id binary, place int, key binary, next string")
-    edges = stored(_edges(counted, stored(prefixes, "prefixes")), "edges")
-    root = _id(F.lit(""))
-    half = F.floor((F.length("word") - 1) / 2).cast("int").alias("exact")
-    states = counted.select("id", root.alias("node"), F.col("word").alias("rest"), half, F.lit(0).alias("edits"))
-    leaving, rounds, found = F.broadcast(edges.where(F.col("node") == root)), 0, None
+    # Of n letters, the first n / 2 are exact one way and the others the other way: one edit leaves either whole.
+    half = F.floor(F.length("word") / 2).cast("int")
+    forth = F.struct(F.lit(FORTH).alias("mark"), F.col("word").alias("rest"), half.alias("exact"))
+    back = F.struct(F.lit(BACK).alias("mark"), F.reverse("word").alias("rest"), (F.length("word") - half).alias("exact"))
+    spellings = counted.select(F.col("id").alias("word_id"), F.explode(F.array(forth, back)).alias("way")).select("word_id", "way.*")
+    spellings = spellings.withColumn("spelled", F.concat("mark", "rest")).withColumn("id", _id(F.col("spelled")))
+    prefixes = stored(spellings.select("spelled").mapInArrow(_prefixes, "id binary, place int, key binary, next string"), "prefixes")
+    edges = stored(_edges(spellings, prefixes), "edges")
+    states = spellings.select(F.col("word_id").alias("id"), _id(F.col("mark")).alias("node"), "rest", "exact", F.lit(0).alias("edits"))
+    leaving = F.broadcast(edges.where(F.col("node").isin(*(hashlib.md5(mark.encode()).digest() for mark in (FORTH, BACK)))))
+    rounds, found = 0, []
     while not states.isEmpty():
         fresh, edited = states.where("edits = 0"), states.where("edits = 1")
         first = F.substring("rest", 1, 1).alias("first")
-        # Only words past their first half meet every edge of a node, and there few edges leave one.
-        begun = fresh.where("exact > 0").select("*", first).join(leaving, ["node", "first"])
-        columns = ["id", "rest", "exact", "label", "child"]
-        moved = _edited(begun.select(*columns).union(fresh.where("exact = 0").join(leaving, "node").select(*columns)))
+        # Only words past their exact part meet every edge of a node, and there few edges leave one.
+        columns = ["id", "rest", "exact", "label", "child", "ahead"]
+        begun = fresh.where("exact > 0").select("*", first).join(leaving, ["node", "first"]).select(*columns)
+        moved = _moved(begun.union(fresh.where("exact = 0").join(leaving, "node").select(*columns)))
         agreeing = edited.select("*", first).join(leaving, ["node", "first"]).where(F.startswith("rest", "label"))
+        agreeing = agreeing.where(_bit(_after(F.length("label"))).bitwiseAND(F.col("ahead")) != 0)
         agreeing = agreeing.select("id", F.col("child").alias("node"), _after(F.length("label")), "exact", "edits")
         moved = stored(moved.union(agreeing), f"round-{rounds}")
-        done = moved.where("edits = 1 and rest = ''").select("id", F.col("node").alias("near"))
-        found = done if found is None else found.union(done)
+        found.append(moved.where("edits = 1 and rest = ''").select("id", "node"))
         states, leaving, rounds = moved.where("edits = 0 or rest <> ''"), edges, rounds + 1
-    if found is None:
+    if not found:
         return counted.select("id", F.col("id").alias("near"))
-    return found.distinct().join(counted.select(F.col("id").alias("near")), "near").select("id", "near")
-
-
-def neighbours(counted: DataFrame) -> DataFrame:
-    """Pairs (id, near) of the words in ``counted`` (id, word) that are one edit apart, both ways round."""
-    folder = scratch_path(counted.sparkSession, "spelling-trie")
-    back = counted.select("id", F.reverse("word").alias("word"))
-    back = back.select(_id(F.col("word")).alias("back"), "word", F.col("id").alias("own"))
-    found = _walk(back.select(F.col("back").alias("id"), "word"), f"{folder}/back")
-    for name in ("id", "near"):
-        names = back.select(F.col("back").alias(name), F.col("own").alias(f"own_{name}"))
-        found = found.join(names, name).drop(name)
-    return _walk(counted.select("id", "word"), f"{folder}/forth").union(found.select("own_id", "own_near")).distinct()
+    ends = spellings.select(F.col("id").alias("node"), F.col("word_id").alias("near"))
+    pairs = reduce(DataFrame.union, found).join(ends, "node").select("id", "near")
+    return pairs.union(pairs.select("near", "id")).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
