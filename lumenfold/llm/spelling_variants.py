@@ -36,6 +36,7 @@ from lumenfold.session import scratch_path
 MIN_LETTERS = 5
 MIN_COUNT = 3
 COUNTED = 500_000
+GATHERED = 100_000
 AHEAD = 2
 FORTH, BACK = ">", "<"
 _WORD = re.compile("[A-Za-zÀ-ÿ]{%d,}" % MIN_LETTERS)
@@ -71,18 +72,26 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A key is the hash of the prefix; that of the whole spelling is its id.
     """
+    ids, places, keys, following = [], [], [], []
+
+    def gathered() -> pa.RecordBatch:
+        columns = [pa.array(ids, pa.binary()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(following, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "place", "key", "next"])
+
     for batch in batches:
         for spelled in batch.column(0).to_pylist():
-            state, keys = hashlib.md5(usedforsecurity=False), []
-            for letter in spelled:
+            state = hashlib.md5(usedforsecurity=False)
+            for place, letter in enumerate(spelled, 1):
                 state.update(letter.encode())
                 keys.append(state.digest())
-            count = len(spelled)
-            columns = [pa.array([keys[-1]] * count, pa.binary()), pa.array(range(1, count + 1), pa.int32())]
-            following = [spelled[at : at + AHEAD] for at in range(1, count + 1)]
-            yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(keys, pa.binary()), pa.array(following)], ["id", "place", "key", "next"]
-            )
+                following.append(spelled[place : place + AHEAD])
+            ids += [keys[-1]] * len(spelled)
+            places += range(1, len(spelled) + 1)
+            if len(keys) > GATHERED:
+                yield gathered()
+                for column in (ids, places, keys, following):
+                    column.clear()
+    yield gathered()
 
 
 def _id(word: Column) -> Column:
@@ -138,9 +147,8 @@ def _moved(met: DataFrame) -> DataFrame:
         fits = agree & (F.length(taken) == size + more) & follows & (taken < F.col("label") if more == 0 else F.lit(True))
         fits = fits & (F.levenshtein(taken, "label", 1) == 1)
         ways.append(F.when(fits, F.struct(_after(size + more), left, F.lit(1).alias("edits"))))
-    return met.select("id", F.col("child").alias("node"), F.explode(F.array_compact(F.array(*ways))).alias("to")).select(
-        "id", "node", "to.*"
-    )
+    reached = met.select("id", F.col("child").alias("node"), F.explode(F.array(*ways)).alias("to"))
+    return reached.where("to is not null").select("id", "node", "to.*")
 
 
 def neighbours(counted: DataFrame) -> DataFrame:
