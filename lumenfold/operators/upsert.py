@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 SLICE_COLUMN = "key_slice"
 DEFAULT_RANGE_WIDTH = 1_000_000
+MAX_NAMED_SLICES = 10_000
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -79,6 +80,20 @@ def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(SLICE_COLUMN)
 
 
+def _touched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows of the slices that ``batch`` has rows for.
+
+    Slice numbers named in a filter let the scan skip the other folders. A batch that touches more
+    than ``MAX_NAMED_SLICES`` is joined instead, which reads the whole table.
+    """
+    # Spark infers the type of stored slice numbers from the folder names.
+    slices = batch.select(F.col(SLICE_COLUMN).cast(stored.schema[SLICE_COLUMN].dataType)).distinct()
+    named = [row[0] for row in slices.limit(MAX_NAMED_SLICES + 1).collect()]
+    if len(named) > MAX_NAMED_SLICES:
+        return stored.join(slices, SLICE_COLUMN, "left_semi")
+    return stored.where(F.col(SLICE_COLUMN).isin([number for number in named if number is not None]))
+
+
 def upsert(
     spark: SparkSession,
     path: str,
@@ -117,11 +132,10 @@ def upsert(
         writer(fresh.select(*cols, sliced)).parquet(path)
         return
     batch = incoming.select(*cols, sliced)
-    touched = batch.select(SLICE_COLUMN).distinct()
-    # A semi join on the partition column lets dynamic partition pruning skip untouched slices.
-    current = spark.read.parquet(path).join(touched, SLICE_COLUMN, "left_semi").select(*cols)
+    current = _touched(spark.read.parquet(path), batch).select(*cols)
     merged = merge_newer(current, batch.select(*cols), ks, version, incoming_unique).select(*cols, sliced)
-    # Dynamic overwrite stages new files and swaps the touched slice folders only when the whole
-    # job commits, after every task has finished reading them; a lost executor re-reads intact
-    # files, and a failed job leaves the table as it was before this batch.
+    # Dynamic overwrite stages new files and replaces the touched slice folders when the whole job
+    # commits, after every task has finished reading them, so a lost executor re-reads intact files.
+    # The folders are then deleted and renamed one by one: only a driver that dies in that moment
+    # can leave a slice missing.
     writer(merged).parquet(path)

@@ -46,7 +46,8 @@ def create_external_csv(df: DataFrame, database: str, table: str, path: str, rep
     Existing files at ``path`` make this fail unless ``replace`` is set.
     """
     spark = df.sparkSession
-    files.write(df, path, "csv", "overwrite" if replace else "errorifexists")
+    # SQL reads the files as they are, so texts must not be escaped.
+    files.write(df, path, "csv", "overwrite" if replace else "errorifexists", nullValue=files.CSV_NULL_MARKER)
     name = f"{_quote(database)}.{_quote(table)}"
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
     read_options = {**files.CSV_ROUND_TRIP_OPTIONS, **files.CSV_READ_ONLY_OPTIONS}

@@ -2,16 +2,20 @@
 
 The CSV options here make a write/read round trip lossless for text. Spark reads both an
 unquoted empty field and a quoted ``""`` as NULL when the NULL marker is empty, so NULL is
-written as ``\\N`` instead and an empty string stays ``""``. Leading and trailing blanks are never
+written as ``\\N`` instead and an empty string stays ``""``. A text that starts with a backslash gets
+a second one, which reading takes off again, so no text is taken for NULL. With a
+``nullValue`` of the caller's, texts stay as they are. Leading and trailing blanks are never
 trimmed (Spark trims them on write by default), quotes are doubled, and reads accept values
 that span lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SAVE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
@@ -27,6 +31,17 @@ CSV_ROUND_TRIP_OPTIONS: Mapping[str, str] = {
 CSV_READ_ONLY_OPTIONS: Mapping[str, str] = {"multiLine": "true"}
 
 
+def _map_texts(df: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``change`` applied to its text columns that start with a backslash."""
+    columns = []
+    for field in df.schema:
+        column = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, T.StringType):
+            column = F.when(column.startswith("\\"), change(column)).otherwise(column).alias(field.name)
+        columns.append(column)
+    return df.select(*columns)
+
+
 def write(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists", **options: str) -> None:
     """Write ``df`` to ``path`` in ``fmt`` under a save mode.
 
@@ -35,6 +50,8 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifex
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}; expected one of {SAVE_MODES}")
+    if fmt == "csv" and "nullValue" not in options:
+        df = _map_texts(df, lambda text: F.concat(F.lit("\\"), text))
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.options(**{**CSV_ROUND_TRIP_OPTIONS, **options})
@@ -54,7 +71,10 @@ def read(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | Non
         reader = reader.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    found = reader.load(path)
+    if fmt == "csv" and "nullValue" not in options:
+        found = _map_texts(found, lambda text: F.substr(text, F.lit(2)))
+    return found
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
@@ -63,14 +83,16 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None, **optio
 
 
 def read_csv_inferred(
-    spark: SparkSession, path: str, null_marker: str = CSV_NULL_MARKER, **options: str
+    spark: SparkSession, path: str, null_marker: str | None = None, **options: str
 ) -> DataFrame:
     """A headed, quoted CSV with column types inferred from the data.
 
     ``null_marker`` is the text that stands for NULL: this module's marker by default; pass
     ``""`` for files whose writer leaves NULL fields empty.
     """
-    return read(spark, path, "csv", None, inferSchema="true", nullValue=null_marker, **options)
+    if null_marker is not None:
+        options["nullValue"] = null_marker
+    return read(spark, path, "csv", None, inferSchema="true", **options)
 
 
 def write_layout(df: DataFrame, path: str, files: int, shuffle: bool = True, mode: str = "errorifexists") -> None:

@@ -143,6 +143,14 @@ def test_lenient_read_of_compressed_lines(spark, scratch):
     assert feed.read_lenient(spark, _feed_file(scratch, compressed=True)).count() == len(lenient)
 
 
+def test_csv_tells_null_from_texts_like_its_marker(spark, scratch):
+    texts = [None, "", "\\N", "\\\\N", "\\", "a\\N", "\\\n\"", " \\N"]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id INT, `a.text` STRING")
+    files.write(rows, os.path.join(scratch, "marked"), "csv")
+    back = files.read(spark, os.path.join(scratch, "marked"), "csv", "id INT, `a.text` STRING")
+    assert _multiset(back) == _multiset(rows)
+
+
 def test_zone_csv_keeps_text_exactly(spark, scratch):
     # Zone rows made up for the test: "N/A" text, a trailing blank, an accent and a NULL zone.
     zones = spark.createDataFrame(

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -116,6 +117,19 @@ def test_upsert_rewrites_only_touched_slices(spark, scratch):
     assert upsert.read_keyed_table(spark, path).count() == 3
 
 
+def test_upsert_scans_only_touched_slices(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "pruned")
+    rows = [(1, 1.0, dt.datetime(2025, 1, 1)), (5_000_000, 5.0, dt.datetime(2025, 1, 1))]
+    upsert.upsert(spark, path, _trip_versions(spark, rows), "trip_id", "ingested_at")
+    batch = spark.createDataFrame([(5,), (7,), (None,)], f"{upsert.SLICE_COLUMN} BIGINT")
+    stored = spark.read.parquet(path)
+    found = upsert._touched(stored, batch)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"PartitionFilters: \[[^\]]*{upsert.SLICE_COLUMN}#\d+ IN \(5,7\)", plan)
+    monkeypatch.setattr(upsert, "MAX_NAMED_SLICES", 1)
+    assert [r.trip_id for r in found.collect()] == [r.trip_id for r in upsert._touched(stored, batch).collect()] == [5_000_000]
+
+
 def test_merge_newer_composite_key(spark):
     cur = spark.createDataFrame([(1, "a", 3), (1, "b", 1)], "zone INT, hour STRING, trips BIGINT")
     inc = spark.createDataFrame([(1, "a", 2), (1, "b", 4), (2, "a", 1)], "zone INT, hour STRING, trips BIGINT")
