@@ -7,12 +7,12 @@ factor vectors. Pairs let the model tell a word that is harmless alone from the
 to another one, which weights alone can't.
 
 The model is trained on at most ``TRAINING_DOCUMENTS`` labelled texts, picked by a hash of their
-ids; their features are collected to the driver, a few kilobytes a text. Most words say nothing
-about toxicity but would still be fitted to the few toxic texts. So only features get weights that
-occur in ``MIN_DOCUMENTS`` training texts or more and whose share among toxic ones differs from
+ids. Most words say nothing about toxicity but would still be fitted to the few toxic texts. So only
+features get weights that occur in ``MIN_DOCUMENTS`` training texts or more and whose share among toxic ones differs from
 that among the others by more than ``MIN_DEVIATIONS`` standard errors. These get factors too, and so
 do all features in a share of ``PAIRED_SHARE`` of the training texts or more, because words that say
-nothing alone may do so in pairs. Training is deterministic.
+nothing alone may do so in pairs. Tasks count the features, so only those with weights or factors are
+collected to the driver. Training is deterministic.
 
 Nothing but the text enters a score. Null and empty texts have no features and score low. Without
 any labelled row, every text scores 0.5. Rows with repeated or null ids are scored like others.
@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lumenfold.llm.batches import Memo, text_slices
+from lumenfold.session import scratch_path
 from lumenfold.tables import read_table
 
 DIMENSIONS = 1 << 20
@@ -93,35 +94,54 @@ class Model:
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
-def _telling(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Which places hold features whose share differs between toxic and other texts."""
+@dataclass
+class Counts:
+    """How many toxic and clean texts there are, and how many of each have the feature at each of ``places``."""
+
+    places: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    n_toxic: int
+    n_clean: int
 
-    def texts(label: int) -> tuple[np.ndarray, int]:
-        own = [places for places, y in zip(rows, labels) if y == label]
-        return np.bincount(np.concatenate([np.zeros(0, np.int32), *own]), minlength=DIMENSIONS), max(len(own), 1)
+    def telling(self) -> np.ndarray:
+        """Places of features whose share differs between toxic and other texts."""
+        n_toxic, n_clean = max(self.n_toxic, 1), max(self.n_clean, 1)
+        share = (self.toxic + self.clean) / (n_toxic + n_clean)
+        error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
+        differs = np.abs(self.toxic / n_toxic - self.clean / n_clean) > MIN_DEVIATIONS * error
+        return self.places[differs & (self.toxic + self.clean >= MIN_DOCUMENTS)]
 
-    (toxic, n_toxic), (clean, n_clean) = texts(1), texts(0)
-    share = (toxic + clean) / (n_toxic + n_clean)
-    error = np.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    differs = np.abs(toxic / n_toxic - clean / n_clean) > MIN_DEVIATIONS * error
-    return differs & (toxic + clean >= MIN_DOCUMENTS)
+    def frequent(self) -> np.ndarray:
+        """Places of features of enough texts to learn from their pairs."""
+        least = max(MIN_DOCUMENTS, PAIRED_SHARE * (self.n_toxic + self.n_clean))
+        return self.places[self.toxic + self.clean >= least]
 
 
-def _frequent(rows: list[np.ndarray]) -> np.ndarray:
-    """Which places hold features of enough texts to learn from their pairs."""
-    texts = np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=DIMENSIONS)
-    return texts >= max(MIN_DOCUMENTS, PAIRED_SHARE * len(rows))
+def _count(rows: list[np.ndarray]) -> np.ndarray:
+    return np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=DIMENSIONS)
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
-    """Train by stochastic gradient descent with per-weight rates (AdaGrad) on logistic loss."""
-    telling = _telling(rows, labels)
-    paired = telling | _frequent(rows)
-    rows = [places[paired[places]] for places in rows]
+    """Train on the features of texts with labels 1 (toxic) and 0."""
+    toxic, clean = ([places for places, y in zip(rows, labels) if y == label] for label in (1, 0))
+    counts = Counts(np.arange(DIMENSIONS), _count(toxic), _count(clean), len(toxic), len(clean))
+    telling = counts.telling()
+    paired = np.union1d(telling, counts.frequent())
+    return _descend([places[np.isin(places, paired)] for places in rows], labels, telling, paired, seed)
+
+
+def _descend(rows: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, paired: np.ndarray, seed: int = 1) -> Model:
+    """Stochastic gradient descent with per-weight rates (AdaGrad) on logistic loss.
+
+    ``rows`` hold places in ``paired`` only; those in ``telling`` get weights.
+    """
     rng = np.random.default_rng(seed)
     share = (labels.sum() + 1) / (len(labels) + 2)
     model = Model(float(np.log(share / (1 - share))), np.zeros(DIMENSIONS, np.float32), np.zeros((DIMENSIONS, FACTORS), np.float32))
-    model.factors[paired] = rng.normal(0, 0.01, (int(paired.sum()), FACTORS))
+    model.factors[paired] = rng.normal(0, 0.01, (len(paired), FACTORS))
+    weighted = np.zeros(DIMENSIONS, bool)
+    weighted[telling] = True
     past_w = np.full(DIMENSIONS, 1.0, np.float32)
     past_v = np.full((DIMENSIONS, FACTORS), 1.0, np.float32)
     for _ in range(EPOCHS):
@@ -132,7 +152,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
             if abs(error) < 0.01 or not len(places):
                 continue
             vectors = model.factors[places]
-            step_w = (error + DECAY * model.weights[places]) * telling[places]
+            step_w = (error + DECAY * model.weights[places]) * weighted[places]
             step_v = error * (vectors.sum(axis=0) - vectors) + DECAY * vectors
             past_w[places] += step_w**2
             past_v[places] += step_v**2
@@ -141,8 +161,21 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
     return model
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (place, toxic, clean) from rows (toxic, places)."""
+    toxic, clean = np.zeros((2, DIMENSIONS), np.int64)
+    for batch in batches:
+        labels = batch.column(0).to_numpy()
+        rows = [np.frombuffer(places, np.int32) for places in batch.column(1).to_pylist()]
+        toxic += _count([places for places, y in zip(rows, labels) if y == 1])
+        clean += _count([places for places, y in zip(rows, labels) if y == 0])
+    places = np.flatnonzero(toxic + clean)
+    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (places, toxic[places], clean[places])], ["place", "toxic", "clean"])
+
+
 def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -> Model:
     """Fit a model to the texts of ``labels`` (doc_id, toxic); rows with nulls in either are left out."""
+    spark = docs.sparkSession
     chosen = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "doc_id").limit(bound)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,9 +185,28 @@ def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -
 
     # The chosen rows are bounded, so they can be sent to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    rows = texts.mapInArrow(run, "toxic int, places binary").limit(bound).toArrow()
-    rows = rows.sort_by([("places", "ascending"), ("toxic", "ascending")])
-    return fit([np.frombuffer(p.as_py(), np.int32) for p in rows["places"]], rows["toxic"].to_numpy())
+    path = scratch_path(spark, "toxicity-features")
+    texts.mapInArrow(run, "toxic int, places binary").limit(bound).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = rows.mapInArrow(_counted, "place bigint, toxic bigint, clean bigint").groupBy("place").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    )
+    found = found.where(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS).orderBy("place").toArrow()
+    n_toxic, n_clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    counts = Counts(*(column.to_numpy() for column in found.columns), n_toxic, n_clean)
+    telling = counts.telling()
+    paired = np.union1d(telling, counts.frequent())
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.zeros(DIMENSIONS, bool)
+        wanted[paired] = True
+        for batch in batches:
+            own = (np.frombuffer(places, np.int32) for places in batch.column(1).to_pylist())
+            kept = pa.array([places[wanted[places]].tobytes() for places in own], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), kept], ["toxic", "places"])
+
+    used = rows.orderBy("places", "toxic").mapInArrow(select, rows.schema).toArrow()
+    return _descend([np.frombuffer(p.as_buffer(), np.int32) for p in used["places"]], used["toxic"].to_numpy(), telling, paired)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
