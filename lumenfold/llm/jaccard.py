@@ -37,7 +37,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenfold.llm.batches import Memo, text_slices
@@ -296,20 +296,24 @@ def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
 def _visits(members: DataFrame, everyone: bool) -> DataFrame:
     """Which nodes (x, size) must be compared with which other groups, from rows (gram, node, size, group).
 
+    A group is a struct of its number of nodes and its name, so that larger ones compare as greater.
     Of the groups that share an n-gram, the nodes of all but the largest one visit that one. With
     ``everyone`` they visit every larger one that can hold a partner by the n-grams it shares.
     """
-    totals = members.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
-    ranked = members.join(totals, "group").withColumn("group", F.struct("total", "group")).drop("total")
-    held = ranked.groupBy("gram", "group").agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    largest = held.groupBy("gram").agg(F.max("group").alias("main"))
-    apart = ranked.join(largest, "gram").where("group <> main").select(
-        "gram", "main", "size", F.col("node").alias("x"), F.col("group").alias("own")
-    )
+    gram = Window.partitionBy("gram")
+    ranked = members.withColumn("main", F.max("group").over(gram))
     if everyone:
+        held = members.repartition("gram").groupBy("gram", "group").agg(
+            F.min("size").alias("smallest"), F.max("size").alias("largest")
+        )
+        apart = ranked.where("group <> main").select("gram", "size", F.col("node").alias("x"), F.col("group").alias("own"))
         met = apart.join(held, "gram").where("group > own")
     else:
-        met = apart.join(held.withColumnRenamed("group", "main"), ["gram", "main"]).withColumn("group", F.col("main"))
+        in_main = F.when(F.col("group") == F.col("main"), F.col("size"))
+        sized = ranked.withColumn("smallest", F.min(in_main).over(gram)).withColumn("largest", F.max(in_main).over(gram))
+        met = sized.where("group <> main").select(
+            "size", F.col("node").alias("x"), F.col("main").alias("group"), "smallest", "largest"
+        )
     fits = (F.col("size") * 100 >= F.col("smallest") * PERCENT) & (F.col("largest") * 100 >= F.col("size") * PERCENT)
     found = met.where(fits).groupBy("x", "size", "group").agg(
         F.count(F.lit(1)).alias("common"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
@@ -362,7 +366,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = stored(_first_columns(docs), "sets")
     sets = first.drop("first")
     usable = sets.where("size > 0 and doc_id is not null")
-    named = usable.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
+    named = usable.groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"), F.min("size").alias("size"))
     columns = first.where("size > 0 and doc_id is not null").select(F.explode("first").alias("gram"), "node", "size")
     shared = stored(
         columns.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(
@@ -374,20 +378,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
         for batch in text_slices(batches):
-            texts = batch.column(1).to_pylist()
-            # Another row may repeat the id with another text.
-            same = pa.array([_node(grams(text)) == node for text, node in zip(texts, batch.column(0).to_pylist())])
-            packed = pa.array([packer.compress((text or "").encode()) for text in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), packed], ["node", "packed"]).filter(same)
+            packed = pa.array([packer.compress((text or "").encode()) for text in batch.column(2).to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], packed], ["doc_id", "text_hash", "packed"])
 
-    compared = named.join(shared.select("node").distinct(), "node").select("node", "doc_id")
-    texts = docs.select("doc_id", "text").join(compared, "doc_id").select("node", "text")
-    texts = stored(texts.mapInArrow(pack, "node bigint, packed binary"), "texts")
+    # Another row may repeat the id with another text.
+    compared = named.join(shared.select("node").distinct(), "node").select("node", "row.*")
+    packed = docs.select("doc_id", text_hash(), "text").mapInArrow(pack, "doc_id bigint, text_hash bigint, packed binary")
+    texts = stored(packed.join(compared, ["doc_id", "text_hash"]).select("node", "packed"), "texts")
 
     row = F.struct("node", "size")
-    picks = [F.max_by(row, F.xxhash64("node", F.lit(i))) for i in range(LEADERS)]
-    leaders = shared.groupBy("gram").agg(F.array_distinct(F.array(*picks)).alias("leaders"))
-    led = shared.join(leaders, "gram").select("node", "size", "leaders", F.explode("leaders").alias("leader"))
+    picks = [F.max_by(row, F.xxhash64("node", F.lit(i))).over(Window.partitionBy("gram")) for i in range(LEADERS)]
+    led = shared.select("node", "size", F.array_distinct(F.array(*picks)).alias("leaders"))
+    led = led.select("*", F.explode("leaders").alias("leader"))
     own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
     led = led.where((F.col("node") > F.col("leader.node")) | ~own_leader)
     pairs = stored(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "candidates")
@@ -395,9 +397,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     for name, everyone in (("main", False), ("rest", True)):
         known = components(linked).select(F.col("id").alias("node"), F.col("component").alias("group"))
-        group = F.coalesce("group", "node").alias("group")
-        members = stored(shared.join(known, "node", "left").select("gram", "node", "size", group), f"{name}-members")
-        sizes = named.join(known, "node", "left").select("node", "size", group)
+        totals = known.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
+        known = known.join(totals, "group").select("node", F.struct("total", "group").alias("group"))
+        alone = F.struct(F.lit(1).cast("bigint").alias("total"), F.col("node").alias("group"))
+        group = F.coalesce("group", alone).alias("group")
+        members = shared.join(known, "node", "left").select("gram", "node", "size", group)
+        sizes = named.join(known, "node", "left").select("node", "size", group).select("node", "size", "group.group")
         blocks = stored(_blocks(_visits(members, everyone), sizes), f"{name}-blocks")
         met = (
             blocks.join(texts, "node")

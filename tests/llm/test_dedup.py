@@ -155,6 +155,16 @@ def test_similar_vectors_match_brute_force(spark, monkeypatch, visits):
     assert found == {i: (sum(linked(i, j) for j in vectors if j != i), expected[i]) for i in vectors}
 
 
+def test_groups_that_share_ngrams_are_compared_after_one_shuffle_by_ngram(spark):
+    group = "group struct<total: bigint, group: bigint>"
+    rows = [(7, 1, 10, (2, 1)), (7, 2, 12, (2, 1)), (7, 3, 11, (1, 3)), (7, 4, 90, (1, 4)), (8, 4, 90, (1, 4))]
+    members = spark.createDataFrame(rows, f"gram bigint, node bigint, size bigint, {group}")
+    visits = jaccard._visits(members, everyone=False)
+    plan = visits._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # by n-gram, then by visitor
+    assert [tuple(r) for r in visits.collect()] == [(3, 11, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.duplicates(docs).count() == 0
