@@ -27,7 +27,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.llm.batches import text_slices
@@ -40,7 +40,6 @@ GATHERED = 100_000
 AHEAD = 2
 FORTH, BACK = ">", "<"
 _WORD = re.compile("[A-Za-zÀ-ÿ]{%d,}" % MIN_LETTERS)
-_UPPER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 
 
 def words(texts: DataFrame) -> DataFrame:
@@ -57,7 +56,8 @@ def words(texts: DataFrame) -> DataFrame:
         for batch in text_slices(batches):
             for text in batch.column(0).to_pylist():
                 if text:
-                    seen.update(_WORD.findall(text.lower() if text.isascii() else text.translate(_UPPER)))
+                    # Bytes are lower-cased in A-Z only.
+                    seen.update(_WORD.findall(text.encode().lower().decode()))
             if len(seen) > COUNTED:
                 yield counted()
                 seen.clear()
@@ -68,15 +68,16 @@ def words(texts: DataFrame) -> DataFrame:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each spelling's prefixes from its mark on: (id, place, key, the next letters, none at the end).
+    """Each spelling's prefixes from its mark on: (id, place, key, the next letters, none at the end, the first one's code).
 
     A key is the hash of the prefix; that of the whole spelling is its id.
     """
-    ids, places, keys, following = [], [], [], []
+    ids, places, keys, following, codes = [], [], [], [], []
 
     def gathered() -> pa.RecordBatch:
-        columns = [pa.array(ids, pa.binary()), pa.array(places, pa.int32()), pa.array(keys, pa.binary()), pa.array(following, pa.string())]
-        return pa.RecordBatch.from_arrays(columns, ["id", "place", "key", "next"])
+        columns = [pa.array(ids, pa.binary()), pa.array(places, pa.int32()), pa.array(keys, pa.binary())]
+        columns += [pa.array(following, pa.string()), pa.array(codes, pa.int32())]
+        return pa.RecordBatch.from_arrays(columns, ["id", "place", "key", "next", "code"])
 
     for batch in batches:
         for spelled in batch.column(0).to_pylist():
@@ -87,9 +88,10 @@ def _prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 following.append(spelled[place : place + AHEAD])
             ids += [keys[-1]] * len(spelled)
             places += range(1, len(spelled) + 1)
+            codes += [*map(ord, spelled[1:]), 0]
             if len(keys) > GATHERED:
                 yield gathered()
-                for column in (ids, places, keys, following):
+                for column in (ids, places, keys, following, codes):
                     column.clear()
     yield gathered()
 
@@ -109,20 +111,16 @@ def _edges(spellings: DataFrame, prefixes: DataFrame) -> DataFrame:
 
     ``label`` leads on to ``child`` and starts with ``first``; ``ahead`` has the bits of what follows.
     """
-    letter = F.substring("next", 1, 1)
+    # Numbers, unlike texts, are aggregated without sorting.
     nodes = prefixes.groupBy("key").agg(
-        F.min(letter).alias("least"), F.max(letter).alias("most"), F.min("place").alias("depth"), F.bit_or(_bit(F.col("next"))).alias("ahead")
+        F.min("code").alias("least"), F.max("code").alias("most"), F.min("place").alias("depth"), F.bit_or(_bit(F.col("next"))).alias("ahead")
     )
-    nodes = nodes.where("depth = 1 or least = '' or least <> most").select("key", "ahead")
-    # A word's length bounds its list.
-    stops = prefixes.select("id", "place", "key").join(nodes, "key").groupBy("id").agg(
-        F.sort_array(F.collect_list(F.struct("place", "key", "ahead"))).alias("stops")
-    )
-    later = F.slice("stops", F.lit(2), F.size("stops"))
-    steps = spellings.select("id", "spelled").join(stops, "id").select("spelled", F.explode(F.arrays_zip(F.col("stops").alias("a"), later.alias("b"))))
-    steps = steps.where("col.b is not null").select(
-        F.col("col.a.key").alias("node"), F.col("col.b.key").alias("child"), F.col("col.b.ahead").alias("ahead"),
-        F.substring("spelled", F.col("col.a.place") + 1, F.col("col.b.place") - F.col("col.a.place")).alias("label"),
+    nodes = nodes.where("depth = 1 or least = 0 or least <> most").select("key", "ahead")
+    stops = prefixes.select("id", "place", "key").join(nodes, "key")
+    following = F.lead(F.struct("place", "key", "ahead")).over(Window.partitionBy("id").orderBy("place"))
+    steps = stops.withColumn("to", following).where("to is not null").join(spellings.select("id", "spelled"), "id").select(
+        F.col("key").alias("node"), F.col("to.key").alias("child"), F.col("to.ahead").alias("ahead"),
+        F.substring("spelled", F.col("place") + 1, F.col("to.place") - F.col("place")).alias("label"),
     )
     # Words that share an edge agree on it.
     return steps.distinct().withColumn("first", F.substring("label", 1, 1))
@@ -166,7 +164,7 @@ def neighbours(counted: DataFrame) -> DataFrame:
     back = F.struct(F.lit(BACK).alias("mark"), F.reverse("word").alias("rest"), (F.length("word") - half).alias("exact"))
     spellings = counted.select(F.col("id").alias("word_id"), F.explode(F.array(forth, back)).alias("way")).select("word_id", "way.*")
     spellings = spellings.withColumn("spelled", F.concat("mark", "rest")).withColumn("id", _id(F.col("spelled")))
-    prefixes = stored(spellings.select("spelled").mapInArrow(_prefixes, "id binary, place int, key binary, next string"), "prefixes")
+    prefixes = stored(spellings.select("spelled").mapInArrow(_prefixes, "id binary, place int, key binary, next string, code int"), "prefixes")
     edges = stored(_edges(spellings, prefixes), "edges")
     states = spellings.select(F.col("word_id").alias("id"), _id(F.col("mark")).alias("node"), "rest", "exact", F.lit(0).alias("edits"))
     leaving = F.broadcast(edges.where(F.col("node").isin(*(hashlib.md5(mark.encode()).digest() for mark in (FORTH, BACK)))))

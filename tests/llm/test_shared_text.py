@@ -131,6 +131,17 @@ def test_variants_match_brute_force(spark):
     assert {tuple(r) for r in spelling_variants.variants(table).collect()} == expected
 
 
+def test_trie_is_built_without_sorting_prefixes_to_aggregate_them(spark):
+    spellings = spark.createDataFrame([(b"i", ">abc")], "id binary, spelled string")
+    prefixes = spark.createDataFrame(
+        [(b"i", 1, b"k", "ab", 97), (b"i", 4, b"i", "", 0)], "id binary, place int, key binary, next string, code int"
+    )
+    edges = spelling_variants._edges(spellings, prefixes)
+    assert [(bytes(r.node), r.label, bytes(r.child)) for r in edges.collect()] == [(b"k", "abc", b"i")]
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
 def test_words_are_runs_of_latin_letters(spark):
     texts = ["Hello, hello HELLO! four Éclair", "éclair Éclair Éclair", None, "", "naïve-naïve naïve", "日本語日本語"]
     table = spark.createDataFrame([(text, 1) for text in texts], "text string, n int")
