@@ -11,6 +11,9 @@ incidence matrix times its transpose. Only entries that can reach the threshold
 3. *Other columns.* For the rest the overlap is accumulated over blocks of columns and given up
    as soon as the n-grams still to come can't lift it over the bound.
 
+Columns of documents that have too few of them in common are dropped, and columns of the same documents
+become one that counts as many.
+
 All pairs within a group of copies are never formed. Documents with the same n-grams are one
 row of the matrix, named by a 64-bit hash of their set. Documents that share a column are first
 compared with a few of them, its *leaders*. Those that are then still in another component than
@@ -191,6 +194,38 @@ def _shared_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = rows[:, -1:]
 
 
+def _comparable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (gram, node, size, held) sorted by gram and size, those of nodes that may be linked on the gram.
+
+    ``held`` is the number of a node's rows. Two documents share at least ``_fewest_common`` of them,
+    so that few rows leave only partners of nearly the smallest or the largest size that fits.
+    Grams of the same nodes, such as those of a quoted passage, get the same name. Grams that may go on
+    in another batch stay as they are.
+    """
+    share = PERCENT / 100
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        gram, node, size, held = (column.to_numpy() for column in batch.columns)
+        place = np.cumsum(np.concatenate([[False], gram[1:] != gram[:-1]]))
+        whole = (place > 0) & (place < place[-1])
+        slack = held * (1 + share) / share
+        below = np.minimum(size, np.floor(size * share + slack)).astype(np.int64)
+        above = np.maximum(size, np.ceil((size - slack) / share)).astype(np.int64)
+        ranges = [(_bound(size), below), (above, size * 100 // PERCENT)]
+        kept, before = np.ones(len(gram), bool), -1
+        while before != (before := int(kept.sum())):
+            sizes = (place << 32 | size)[kept]
+            others = -1 * (below == size) - (above == size)  # a node is no partner of its own
+            for low, high in ranges:
+                ends = np.searchsorted(sizes, place << 32 | high, "right")
+                others += np.maximum(ends - np.searchsorted(sizes, place << 32 | low), 0)
+            kept &= (others > 0) | ~whole
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        name = np.where(whole, np.add.reduceat(np.where(kept, node, 0), starts)[place], gram)  # nodes are hashes
+        yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (name, node, size)], ["gram", "node", "size"])
+
+
 def _overlaps(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sorted sets reach the threshold, adding up their overlap block by block."""
     need = -(-PERCENT * (len(a) + len(b)) // (100 + PERCENT))
@@ -281,9 +316,9 @@ def _fewest_common(size: Column, other: Column) -> Column:
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
-    """Pairs (a, b) that can reach the threshold, from one row per n-gram both are found by."""
-    fitting = pairs.where(_sizes_fit()).groupBy("a", "b", "size_a", "size_b").count()
-    return fitting.where(F.col("count") >= _fewest_common(F.col("size_a"), F.col("size_b"))).select("a", "b")
+    """Pairs (a, b) that can reach the threshold, from rows with the number (weight) of n-grams both are found by."""
+    fitting = pairs.where(_sizes_fit()).groupBy("a", "b", "size_a", "size_b").agg(F.sum("weight").alias("common"))
+    return fitting.where(F.col("common") >= _fewest_common(F.col("size_a"), F.col("size_b"))).select("a", "b")
 
 
 def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
@@ -293,36 +328,44 @@ def _ordered(x: str, size_x: str, y: str, size_y: str) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b"), sizes[0].alias("size_a"), sizes[1].alias("size_b")]
 
 
+def _apart(members: DataFrame) -> DataFrame:
+    """Those of rows (gram, node, size, weight, group) whose n-gram several groups share."""
+    gram = Window.partitionBy("gram")
+    ends = members.select("*", F.min("group").over(gram).alias("least"), F.max("group").over(gram).alias("most"))
+    return ends.where("least <> most").drop("least", "most")
+
+
 def _visits(members: DataFrame, everyone: bool) -> DataFrame:
     """Which nodes (x, size) must be compared with which other groups, from rows (gram, node, size, group).
 
     A group is a struct of its number of nodes and its name, so that larger ones compare as greater.
     Of the groups that share an n-gram, the nodes of all but the largest one visit that one. With
-    ``everyone`` they visit every larger one that can hold a partner by the n-grams it shares.
+    ``everyone`` they visit every larger one that can hold a partner by the n-grams it shares; rows
+    then also have a ``weight``, the number of n-grams they stand for.
     """
     gram = Window.partitionBy("gram")
     ranked = members.withColumn("main", F.max("group").over(gram))
-    if everyone:
-        held = members.repartition("gram").groupBy("gram", "group").agg(
-            F.min("size").alias("smallest"), F.max("size").alias("largest")
-        )
-        apart = ranked.where("group <> main").select("gram", "size", F.col("node").alias("x"), F.col("group").alias("own"))
-        met = apart.join(held, "gram").where("group > own")
-    else:
+    fits = (F.col("size") * 100 >= F.col("smallest") * PERCENT) & (F.col("largest") * 100 >= F.col("size") * PERCENT)
+    if not everyone:
         in_main = F.when(F.col("group") == F.col("main"), F.col("size"))
         sized = ranked.withColumn("smallest", F.min(in_main).over(gram)).withColumn("largest", F.max(in_main).over(gram))
-        met = sized.where("group <> main").select(
-            "size", F.col("node").alias("x"), F.col("main").alias("group"), "smallest", "largest"
-        )
-    fits = (F.col("size") * 100 >= F.col("smallest") * PERCENT) & (F.col("largest") * 100 >= F.col("size") * PERCENT)
-    found = met.where(fits).groupBy("x", "size", "group").agg(
-        F.count(F.lit(1)).alias("common"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+        met = sized.where("group <> main").where(fits)
+        return met.select(F.col("node").alias("x"), "size", F.col("main.group").alias("group")).distinct()
+    # Rounding can make the bound for a size in between lower by one than for both ends.
+    fewest = F.least(*(_fewest_common(F.col("size"), F.col(end)) for end in ("smallest", "largest"))) - 1
+    held = F.sum("weight").over(Window.partitionBy("node")).alias("held")
+    ranked = ranked.select("*", held)
+    others = ranked.repartition("gram").groupBy("gram", "group").agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.max("held").alias("most")
     )
-    if everyone:  # only then every common n-gram is counted
-        fewest = F.least(_fewest_common(F.col("size"), F.col("smallest")), _fewest_common(F.col("size"), F.col("largest")))
-        # Rounding can make the bound for a size in between lower by one than for both ends.
-        found = found.where(F.col("common") >= fewest - 1)
-    return found.select("x", "size", "group.group")
+    apart = ranked.where("group <> main").select(
+        "gram", "size", "weight", "held", F.col("node").alias("x"), F.col("group").alias("own")
+    )
+    met = apart.join(others, "gram").where("group > own").where(fits & (F.least("held", "most") >= fewest))
+    found = met.groupBy("x", "size", "group").agg(
+        F.sum("weight").alias("common"), F.min("smallest").alias("smallest"), F.max("largest").alias("largest")
+    )
+    return found.where(F.col("common") >= fewest).select("x", "size", "group.group")
 
 
 def _blocks(visits: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -374,6 +417,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "shared",
     )
+    # Most n-grams are shared by chance, by documents that have too few in common.
+    held = F.count(F.lit(1)).over(Window.partitionBy("node")).alias("held")
+    shared = stored(
+        shared.select("gram", "node", "size", held).repartition("gram").sortWithinPartitions("gram", "size").mapInArrow(
+            _comparable, "gram bigint, node bigint, size bigint"
+        ).repartition("gram").groupBy("gram", "node", "size").agg(F.count(F.lit(1)).alias("weight")),
+        "comparable",
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor()
@@ -388,20 +439,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     row = F.struct("node", "size")
     picks = [F.max_by(row, F.xxhash64("node", F.lit(i))).over(Window.partitionBy("gram")) for i in range(LEADERS)]
-    led = shared.select("node", "size", F.array_distinct(F.array(*picks)).alias("leaders"))
+    led = shared.repartition("gram").select("node", "size", "weight", F.array_distinct(F.array(*picks)).alias("leaders"))
     led = led.select("*", F.explode("leaders").alias("leader"))
     own_leader = F.exists("leaders", lambda x: x["node"] == F.col("node"))
     led = led.where((F.col("node") > F.col("leader.node")) | ~own_leader)
-    pairs = stored(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"))), "candidates")
+    pairs = stored(_candidates(led.select(*_ordered("leader.node", "leader.size", "node", "size"), "weight")), "candidates")
     linked = stored(_linked(pairs, texts), "links")
 
     for name, everyone in (("main", False), ("rest", True)):
-        known = components(linked).select(F.col("id").alias("node"), F.col("component").alias("group"))
+        joined = components(linked)
+        known = joined.select(F.col("id").alias("node"), F.col("component").alias("group"))
         totals = known.groupBy("group").agg(F.count(F.lit(1)).alias("total"))
         known = known.join(totals, "group").select("node", F.struct("total", "group").alias("group"))
         alone = F.struct(F.lit(1).cast("bigint").alias("total"), F.col("node").alias("group"))
         group = F.coalesce("group", alone).alias("group")
-        members = shared.join(known, "node", "left").select("gram", "node", "size", group)
+        members = stored(_apart(shared.join(known, "node", "left").select("gram", "node", "size", "weight", group)), f"{name}-apart")
+        shared = members.select("gram", "node", "size", "weight")  # groups only grow, so the others have nothing left to compare
         sizes = named.join(known, "node", "left").select("node", "size", group).select("node", "size", "group.group")
         blocks = stored(_blocks(_visits(members, everyone), sizes), f"{name}-blocks")
         met = (
@@ -411,7 +464,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .sortWithinPartitions("group", "i", "j", "visits")
             .mapInArrow(_multiply, "a bigint, b bigint")
         )
-        linked = linked.union(stored(met, f"{name}-links"))
+        linked = joined.select(F.col("id").alias("a"), F.col("component").alias("b")).union(stored(met, f"{name}-links"))
     found = components(linked).select(F.col("id").alias("node"), "component")
     grouped_sets = usable.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped_sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -8,6 +8,7 @@ import random
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lumenfold.llm import exact_dedup, fuse_filter, jaccard, line_dedup, near_vectors
@@ -112,6 +113,17 @@ def test_links_to_texts_of_a_size_in_between_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == expected
 
 
+def test_ngrams_shared_by_chance_are_dropped_and_equal_columns_merged():
+    # Rows (gram, node, size, held): the edges of the batch, then a pair that shares enough twice and one that doesn't.
+    rows = [(1, 10, 100, 1), (2, 11, 100, 30), (2, 12, 100, 30), (3, 11, 100, 30), (3, 12, 100, 30)]
+    rows += [(4, 11, 100, 30), (4, 13, 100, 2), (5, 14, 76, 2), (5, 15, 100, 2), (6, 16, 100, 1)]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["gram", "node", "size", "held"])
+    (kept,) = jaccard._comparable(iter([batch]))
+    names, nodes = kept["gram"].to_pylist(), kept["node"].to_pylist()
+    assert nodes == [10, 11, 12, 11, 12, 14, 15, 16]
+    assert names[1] == names[2] == names[3] == names[4] != names[5] == names[6]
+
+
 def test_a_copy_without_id_hides_no_links(spark):
     words = [f"word{i}" for i in range(40)]
     rows = [(None, " ".join(words)), (1, " ".join(words)), (2, " ".join([*words, "more"]))]
