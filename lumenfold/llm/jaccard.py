@@ -58,7 +58,7 @@ LEADERS = 4
 BLOCK_GRAMS = 2_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-_word_hash = Memo(lambda word: hashlib.blake2b(word, digest_size=8).digest(), 500_000)
+_word_hash = Memo(lambda word: hashlib.blake2b(word, digest_size=8).digest(), 200_000)
 
 
 def grams(text: str | None) -> np.ndarray:

@@ -19,7 +19,7 @@ from lumenfold.llm.batches import Memo
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-MEMO_CHUNKS = 1_000_000
+MEMO_CHUNKS = 400_000
 MEMO_CHARS = 64
 ID_BYTES = 4
 # Letters of ASCII and Latin-1: one piece for the tokenizer, with the same lower case everywhere.
@@ -39,8 +39,10 @@ class WordBPE(Memo):
         self._letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, chunk: str) -> bytes:
+        known = len(self)
         ids = self._encoded(chunk)
-        if len(chunk) <= MEMO_CHARS:
+        # Of a new word only the plain form is kept; others, such as "Word" or "word,", when they come again.
+        if len(chunk) <= MEMO_CHARS and len(self) == known:
             self.remember(chunk, ids)  # when full, the chunks seen first stay: they are the frequent ones
         return ids
 

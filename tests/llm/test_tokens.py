@@ -34,6 +34,14 @@ def test_remembered_chunks_equal_whole_encoding():
         assert np.frombuffer(memo.encode(text), "<u4").tolist() == memo._whole.encode(text, add_special_tokens=False).ids
 
 
+def test_other_forms_of_a_word_are_remembered_once_they_repeat():
+    memo = word_bpe.WordBPE(WORDS)
+    memo.encode("Invented, invented")
+    assert "invented" in memo and "Invented" not in memo and "Invented," not in memo
+    memo.encode("invented, invented")
+    assert "invented," in memo
+
+
 def expected_ids(rows: list[tuple]) -> list[tuple]:
     memo = word_bpe.WordBPE(WORDS)
     return [(row[0], memo.encode(row[1]) + word_bpe.end_mark()) for row in rows]
