@@ -3,9 +3,9 @@
 The words form a trie kept as a table of edges, each labelled with the characters up to the next
 node: a place where words part or one ends. Every word then walks the whole trie at once, as a
 frontier of states (word, node, rest of the word, edits). A round joins the frontier with the edges
-that leave its nodes. A state without an edit may follow an edge that agrees with the rest of the
-word, has one character more, or one other character that is greater; after that, only edges that
-agree. States that reach the end of a word with one edit and nothing left are pairs of neighbours,
+that leave its nodes; edges are stored by level, so that each round reads only its own. A state
+without an edit may follow an edge that agrees with the rest of the word, has one character more, or
+one other character that is greater; after that, only edges that agree. States that reach the end of a word with one edit and nothing left are pairs of neighbours,
 each found from one side only. As nodes are where words part, a long word takes few rounds.
 
 Near the first node many edges leave each other one, so edits are not allowed in the first half of a
@@ -107,9 +107,10 @@ def _bit(letters: Column) -> Column:
 
 
 def _edges(spellings: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """The trie's edges (node, first, label, child, ahead).
+    """The trie's edges (level, node, first, label, child, ahead).
 
     ``label`` leads on to ``child`` and starts with ``first``; ``ahead`` has the bits of what follows.
+    ``level`` is the number of edges before ``node``.
     """
     # Numbers, unlike texts, are aggregated without sorting.
     nodes = prefixes.groupBy("key").agg(
@@ -117,9 +118,10 @@ def _edges(spellings: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
     nodes = nodes.where("depth = 1 or least = 0 or least <> most").select("key", "ahead")
     stops = prefixes.select("id", "place", "key").join(nodes, "key")
-    following = F.lead(F.struct("place", "key", "ahead")).over(Window.partitionBy("id").orderBy("place"))
-    steps = stops.withColumn("to", following).where("to is not null").join(spellings.select("id", "spelled"), "id").select(
-        F.col("key").alias("node"), F.col("to.key").alias("child"), F.col("to.ahead").alias("ahead"),
+    along = Window.partitionBy("id").orderBy("place")
+    following = F.lead(F.struct("place", "key", "ahead")).over(along)
+    steps = stops.select("*", following.alias("to"), (F.row_number().over(along) - 1).alias("level")).where("to is not null").join(spellings.select("id", "spelled"), "id").select(
+        "level", F.col("key").alias("node"), F.col("to.key").alias("child"), F.col("to.ahead").alias("ahead"),
         F.substring("spelled", F.col("place") + 1, F.col("to.place") - F.col("place")).alias("label"),
     )
     # Words that share an edge agree on it.
@@ -154,9 +156,9 @@ def neighbours(counted: DataFrame) -> DataFrame:
     spark = counted.sparkSession
     folder = scratch_path(spark, "spelling-trie")
 
-    def stored(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
+    def stored(rows: DataFrame, name: str, *parts: str) -> DataFrame:
+        rows.write.partitionBy(*parts).parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     # Of n letters, the first n / 2 are exact one way and the others the other way: one edit leaves either whole.
     half = F.floor(F.length("word") / 2).cast("int")
@@ -165,11 +167,13 @@ def neighbours(counted: DataFrame) -> DataFrame:
     spellings = counted.select(F.col("id").alias("word_id"), F.explode(F.array(forth, back)).alias("way")).select("word_id", "way.*")
     spellings = spellings.withColumn("spelled", F.concat("mark", "rest")).withColumn("id", _id(F.col("spelled")))
     prefixes = stored(spellings.select("spelled").mapInArrow(_prefixes, "id binary, place int, key binary, next string, code int"), "prefixes")
-    edges = stored(_edges(spellings, prefixes), "edges")
+    edges = stored(_edges(spellings, prefixes), "edges", "level")
     states = spellings.select(F.col("word_id").alias("id"), _id(F.col("mark")).alias("node"), "rest", "exact", F.lit(0).alias("edits"))
-    leaving = F.broadcast(edges.where(F.col("node").isin(*(hashlib.md5(mark.encode()).digest() for mark in (FORTH, BACK)))))
     rounds, found = 0, []
     while not states.isEmpty():
+        # After n rounds every state is n edges away from a first node.
+        leaving = edges.where(F.col("level") == rounds)
+        leaving = leaving if rounds else F.broadcast(leaving)
         fresh, edited = states.where("edits = 0"), states.where("edits = 1")
         first = F.substring("rest", 1, 1).alias("first")
         # Only words past their exact part meet every edge of a node, and there few edges leave one.
@@ -181,7 +185,7 @@ def neighbours(counted: DataFrame) -> DataFrame:
         agreeing = agreeing.select("id", F.col("child").alias("node"), _after(F.length("label")), "exact", "edits")
         moved = stored(moved.union(agreeing), f"round-{rounds}")
         found.append(moved.where("edits = 1 and rest = ''").select("id", "node"))
-        states, leaving, rounds = moved.where("edits = 0 or rest <> ''"), edges, rounds + 1
+        states, rounds = moved.where("edits = 0 or rest <> ''"), rounds + 1
     if not found:
         return counted.select("id", F.col("id").alias("near"))
     ends = spellings.select(F.col("id").alias("node"), F.col("word_id").alias("near"))

@@ -142,6 +142,17 @@ def test_trie_is_built_without_sorting_prefixes_to_aggregate_them(spark):
     assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
+def test_edges_have_the_level_of_the_node_they_leave(spark):
+    spellings = spark.createDataFrame([(b"ab", ">ab"), (b"abcd", ">abcd")], "id binary, spelled string")
+    prefixes = spark.createDataFrame(
+        [(b"ab", 1, b"root", "ab", 97), (b"ab", 3, b"ab", "", 0),
+         (b"abcd", 1, b"root", "ab", 97), (b"abcd", 3, b"ab", "cd", 99), (b"abcd", 5, b"abcd", "", 0)],
+        "id binary, place int, key binary, next string, code int",
+    )
+    edges = spelling_variants._edges(spellings, prefixes).collect()
+    assert sorted((r.level, bytes(r.node), r.label) for r in edges) == [(0, b"root", "ab"), (1, b"ab", "cd")]
+
+
 def test_words_are_runs_of_latin_letters(spark):
     texts = ["Hello, hello HELLO! four Éclair", "éclair Éclair Éclair", None, "", "naïve-naïve naïve", "日本語日本語"]
     table = spark.createDataFrame([(text, 1) for text in texts], "text string, n int")
