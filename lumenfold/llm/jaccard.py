@@ -50,9 +50,10 @@ from lumenfold.tables import read_table
 
 GRAM_WORDS = 5
 PERCENT = 75
-MAX_FREQUENT = 200_000
+MAX_FREQUENT = 1_000_000
 FREQUENT = 8
 COUNT_GRAMS = 4_000_000
+COUNT_RANGES = 4096
 COLUMN_BLOCKS = 4
 LEADERS = 4
 BLOCK_GRAMS = 2_000_000
@@ -84,51 +85,77 @@ def _node(own: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(own, digest_size=8).digest(), "little", signed=True)
 
 
+def _short(own: np.ndarray) -> np.ndarray:
+    """32 bits of each hash: enough to count n-grams by, as counts only decide their order."""
+    return (own >> np.uint64(32)).astype(np.uint32)
+
+
 def _bound(size: np.ndarray | int) -> np.ndarray | int:
     """The smallest overlap with any set that lets a set of ``size`` reach the threshold."""
     return -(-size * PERCENT // 100)
 
 
 def frequent_grams(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the most frequent n-grams and their counts.
+    """Sorted short hashes (see :func:`_short`) of the most frequent n-grams and their counts.
 
-    Tasks count over runs of documents and pass on what occurs at least twice in a run, so an
-    n-gram's count may be too low by one for each run, which is enough to order them.
+    Every n-gram counts, however thinly it is spread: one that a few dozen of many documents quote
+    is rare in each task. Tasks pass on runs of hashes cut into ``COUNT_RANGES`` ranges, which takes
+    far less room than a row for each.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, np.ndarray] = {}
 
-        def counted() -> pa.RecordBatch:
-            every, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-            more = counts > 1
-            return pa.RecordBatch.from_arrays(
-                [pa.array(every[more].view(np.int64)), pa.array(counts[more])], ["gram", "documents"]
-            )
+        def ranges() -> pa.RecordBatch:
+            every = np.sort(np.concatenate(list(seen.values())))
+            edges = np.arange(COUNT_RANGES + 1) * (2**32 // COUNT_RANGES)
+            ends = pa.array(np.searchsorted(every, edges) * every.itemsize, pa.int32())
+            hashes = pa.Array.from_buffers(pa.binary(), COUNT_RANGES, [None, ends.buffers()[1], pa.py_buffer(every)])
+            return pa.RecordBatch.from_arrays([pa.array(range(COUNT_RANGES), pa.int32()), hashes], ["range", "hashes"])
 
         held = 0
         for batch in text_slices(batches):
             for text in batch.column(0).to_pylist():
                 own = grams(text)
-                seen[hashlib.blake2b(own, digest_size=16).digest()] = own  # equal sets count once
+                seen[hashlib.blake2b(own, digest_size=16).digest()] = _short(own)  # equal sets count once
                 held += len(own)
             if held > COUNT_GRAMS:
-                yield counted()
+                yield ranges()
                 seen, held = {}, 0
-        if seen:
+        if held:
+            yield ranges()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, parts = None, []
+
+        def counted() -> pa.RecordBatch:
+            every, counts = np.unique(np.concatenate(parts), return_counts=True)
+            often = counts >= FREQUENT
+            return pa.RecordBatch.from_arrays(
+                [pa.array(every[often], pa.int64()), pa.array(counts[often], pa.int64())], ["gram", "documents"]
+            )
+
+        for batch in batches:
+            for place, hashes in zip(*(column.to_pylist() for column in batch.columns)):
+                if place != last and parts:
+                    yield counted()
+                    parts = []
+                last = place
+                parts.append(np.frombuffer(hashes, np.uint32))
+        if parts:
             yield counted()
 
     top = (
         docs.select("text")
-        .mapInArrow(run, "gram bigint, documents bigint")
-        .groupBy("gram")
-        .agg(F.sum("documents").alias("documents"))
-        .where(F.col("documents") >= FREQUENT)
+        .mapInArrow(cut, "range int, hashes binary")
+        .repartition("range")
+        .sortWithinPartitions("range")
+        .mapInArrow(count, "gram bigint, documents bigint")
         .orderBy(F.desc("documents"), "gram")
         .limit(MAX_FREQUENT)
         .toArrow()
     )
-    hashes = top["gram"].to_numpy().view(np.uint64)
+    hashes = top["gram"].to_numpy().astype(np.uint32)
     order = np.argsort(hashes)
     return hashes[order], top["documents"].to_numpy()[order]
 
@@ -144,8 +171,9 @@ def _first_columns(docs: DataFrame) -> DataFrame:
         hashes, counts = shared.value
         wanted = len(own) - _bound(len(own)) + 1 if len(own) else 0
         if len(hashes):
-            at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-            weight = np.where(hashes[at] == own, counts[at], 0)
+            short = _short(own)
+            at = np.minimum(np.searchsorted(hashes, short), len(hashes) - 1)
+            weight = np.where(hashes[at] == short, counts[at], 0)
             own = own[np.argsort(weight, kind="stable")]
         return own[:wanted]
 

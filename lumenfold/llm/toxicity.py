@@ -66,34 +66,44 @@ def features(text: str | None, places: Memo = _memo) -> np.ndarray:
 
 @dataclass
 class Model:
-    """``bias``, a weight per place and ``FACTORS`` factors per place."""
+    """``bias``, and a weight and ``FACTORS`` factors for each of the sorted ``places`` that count.
+
+    Only a small part of all places does, so a model takes little room wherever it is kept or sent.
+    """
 
     bias: float
+    places: np.ndarray
     weights: np.ndarray
     factors: np.ndarray
 
     @cached_property
     def memo(self) -> Memo:
-        """Per word the places that have a weight or factors; none for most words."""
-        used = (self.weights != 0) | self.factors.any(axis=1)
-
-        def weighted(word: str) -> bytes:
-            places = np.frombuffer(_places(word), np.int32)
-            return places[used[places]].tobytes()
-
-        return Memo(weighted, 500_000)
+        """Per word the rows of its places; none for most words."""
+        return Memo(lambda word: _rows(self.places, np.frombuffer(_places(word), np.int32)).tobytes(), 500_000)
 
     def score_text(self, text: str | None) -> float:
-        return self.score(features(text, self.memo))
+        return self.score_rows(features(text, self.memo))
 
     def score(self, places: np.ndarray) -> float:
-        vectors = self.factors[places]
+        return self.score_rows(_rows(self.places, places))
+
+    def score_rows(self, rows: np.ndarray) -> float:
+        """The score of a text with the features in these rows of ``weights`` and ``factors``."""
+        vectors = self.factors[rows]
         total = vectors.sum(axis=0)
         pairs = 0.5 * float(total @ total - np.einsum("ij,ij->", vectors, vectors))
-        margin = self.bias + float(self.weights[places].sum()) + pairs
+        margin = self.bias + float(self.weights[rows].sum()) + pairs
         return float(1 / (1 + np.exp(-np.clip(margin, -30, 30))))
 
 
+def _rows(known: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where in the sorted ``known`` those of ``places`` are that it holds."""
+    at = np.searchsorted(known, places).astype(np.int32)
+    inside = at < len(known)
+    at, places = at[inside], places[inside]
+    return at[known[at] == places]
+
+
 @dataclass
 class Counts:
     """How many toxic and clean texts there are, and how many of each have the feature at each of ``places``."""
@@ -128,36 +138,34 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> Model:
     counts = Counts(np.arange(DIMENSIONS), _count(toxic), _count(clean), len(toxic), len(clean))
     telling = counts.telling()
     paired = np.union1d(telling, counts.frequent())
-    return _descend([places[np.isin(places, paired)] for places in rows], labels, telling, paired, seed)
+    return _descend([_rows(paired, places) for places in rows], labels, telling, paired, seed)
 
 
 def _descend(rows: list[np.ndarray], labels: np.ndarray, telling: np.ndarray, paired: np.ndarray, seed: int = 1) -> Model:
     """Stochastic gradient descent with per-weight rates (AdaGrad) on logistic loss.
 
-    ``rows`` hold places in ``paired`` only; those in ``telling`` get weights.
+    ``rows`` hold where in ``paired`` a text's places are; those in ``telling`` get weights.
     """
     rng = np.random.default_rng(seed)
     share = (labels.sum() + 1) / (len(labels) + 2)
-    model = Model(float(np.log(share / (1 - share))), np.zeros(DIMENSIONS, np.float32), np.zeros((DIMENSIONS, FACTORS), np.float32))
-    model.factors[paired] = rng.normal(0, 0.01, (len(paired), FACTORS))
-    weighted = np.zeros(DIMENSIONS, bool)
-    weighted[telling] = True
-    past_w = np.full(DIMENSIONS, 1.0, np.float32)
-    past_v = np.full((DIMENSIONS, FACTORS), 1.0, np.float32)
+    factors = rng.normal(0, 0.01, (len(paired), FACTORS)).astype(np.float32)
+    model = Model(float(np.log(share / (1 - share))), paired, np.zeros(len(paired), np.float32), factors)
+    weighted = np.isin(paired, telling)
+    past_w, past_v = np.ones_like(model.weights), np.ones_like(factors)
     for _ in range(EPOCHS):
         for i in rng.permutation(len(rows)):
-            places = rows[i]
-            error = model.score(places) - labels[i]
+            own = rows[i]
+            error = model.score_rows(own) - labels[i]
             model.bias -= 0.01 * error
-            if abs(error) < 0.01 or not len(places):
+            if abs(error) < 0.01 or not len(own):
                 continue
-            vectors = model.factors[places]
-            step_w = (error + DECAY * model.weights[places]) * weighted[places]
+            vectors = model.factors[own]
+            step_w = (error + DECAY * model.weights[own]) * weighted[own]
             step_v = error * (vectors.sum(axis=0) - vectors) + DECAY * vectors
-            past_w[places] += step_w**2
-            past_v[places] += step_v**2
-            model.weights[places] -= RATE * step_w / np.sqrt(past_w[places])
-            model.factors[places] -= 0.1 * RATE * step_v / np.sqrt(past_v[places])
+            past_w[own] += step_w**2
+            past_v[own] += step_v**2
+            model.weights[own] -= RATE * step_w / np.sqrt(past_w[own])
+            model.factors[own] -= 0.1 * RATE * step_v / np.sqrt(past_v[own])
     return model
 
 
@@ -198,11 +206,9 @@ def train(docs: DataFrame, labels: DataFrame, bound: int = TRAINING_DOCUMENTS) -
     paired = np.union1d(telling, counts.frequent())
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.zeros(DIMENSIONS, bool)
-        wanted[paired] = True
         for batch in batches:
             own = (np.frombuffer(places, np.int32) for places in batch.column(1).to_pylist())
-            kept = pa.array([places[wanted[places]].tobytes() for places in own], pa.binary())
+            kept = pa.array([_rows(paired, places).tobytes() for places in own], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), kept], ["toxic", "places"])
 
     used = rows.orderBy("places", "toxic").mapInArrow(select, rows.schema).toArrow()

@@ -113,6 +113,14 @@ def test_links_to_texts_of_a_size_in_between_are_found(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in jaccard.near_duplicates(docs).collect()} == expected
 
 
+def test_ngrams_are_counted_however_thinly_they_are_spread(spark):
+    quoted = " ".join(f"quoted{i}" for i in range(8))
+    texts = [(f"{quoted} {' '.join(f'own{i}x{n}' for n in range(20))}",) for i in range(12)]
+    hashes, counts = jaccard.frequent_grams(spark.createDataFrame(texts, "text string").repartition(12))
+    assert list(hashes) == sorted(jaccard._short(jaccard.grams(quoted)))
+    assert list(counts) == [12] * 4
+
+
 def test_ngrams_shared_by_chance_are_dropped_and_equal_columns_merged():
     # Rows (gram, node, size, held): the edges of the batch, then a pair that shares enough twice and one that doesn't.
     rows = [(1, 10, 100, 1), (2, 11, 100, 30), (2, 12, 100, 30), (3, 11, 100, 30), (3, 12, 100, 30)]
