@@ -28,16 +28,19 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def latest_per_key(df: DataFrame, keys: str | Sequence[str], version: str) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: str | Sequence[str], version: str, packed: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
     ``max_by`` over the whole row is a mergeable aggregate, so each task reduces its rows per
     key before the shuffle and a key with many versions never gathers them in one place.
+
+    ``packed=True`` returns the keys and the whole row as the struct ``_row``, which is NULL for a
+    key without any version. Spark knows that these rows are still partitioned and sorted by key, so
+    a join on the keys neither shuffles nor sorts them again.
     """
     cols = df.columns
-    return df.groupBy(*_keys(keys)).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row")).select(
-        *[F.col(f"_row.{c}").alias(c) for c in cols]
-    )
+    latest = df.groupBy(*_keys(keys)).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    return latest if packed else latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 def merge_newer(
@@ -50,13 +53,17 @@ def merge_newer(
     """
     cols = current.columns
     ks = _keys(keys)
-    inc = incoming.select(*cols) if incoming_unique else latest_per_key(incoming.select(*cols), ks, version)
-    on = [F.col(f"c.{k}") == F.col(f"i.{k}") for k in ks]
+    if incoming_unique:
+        inc, row = incoming.select(*cols), F.struct(*[F.col(f"i.{c}") for c in cols])
+    else:
+        inc, row = latest_per_key(incoming.select(*cols), ks, version, packed=True), F.col("i._row")
+    # A key that arrives without any version has no row to match a stored one with.
+    on = [*[F.col(f"c.{k}") == F.col(f"i.{k}") for k in ks], row.isNotNull()]
     joined = current.alias("c").join(inc.alias("i"), on, "full")
     missing = F.col(f"c.{ks[0]}").isNull()
     arrived = F.col(f"i.{ks[0]}").isNotNull()
-    newer = missing | (arrived & (F.col(f"i.{version}") > F.col(f"c.{version}")))
-    return joined.select(*[F.when(newer, F.col(f"i.{c}")).otherwise(F.col(f"c.{c}")).alias(c) for c in cols])
+    newer = missing | (arrived & (row[version] > F.col(f"c.{version}")))
+    return joined.select(*[F.when(newer, row[c]).otherwise(F.col(f"c.{c}")).alias(c) for c in cols])
 
 
 def key_range(key: str, width: int = DEFAULT_RANGE_WIDTH) -> Column:
@@ -64,7 +71,7 @@ def key_range(key: str, width: int = DEFAULT_RANGE_WIDTH) -> Column:
     return F.floor(F.col(key) / F.lit(width)).cast("bigint")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """True once a committed write has left at least one slice folder at ``path``."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -127,7 +134,7 @@ def upsert(
             .partitionBy(SLICE_COLUMN)
         )
 
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         fresh = incoming if incoming_unique else latest_per_key(incoming, ks, version)
         writer(fresh.select(*cols, sliced)).parquet(path)
         return

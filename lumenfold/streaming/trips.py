@@ -50,10 +50,11 @@ def distinct_zone_hour_counts(stream: DataFrame) -> DataFrame:
 def _upsert_once(
     batch: DataFrame, path: str, keys, version: str, slice_of: F.Column | None, unique: bool = False
 ) -> None:
-    """Merge one micro-batch, computing it once: the upsert reads the batch twice (the slices it
-    touches and the rows themselves), and without persisting, the batch's stateful operators
-    would run twice."""
-    batch.persist(StorageLevel.MEMORY_AND_DISK)
+    """Merge one micro-batch, computing it once: merging into a table reads the batch twice (the
+    slices it touches and the rows themselves), and without persisting, the batch's stateful
+    operators would run twice. The batch that creates the table is read once and needs no copy."""
+    if U.table_exists(batch.sparkSession, path):
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         U.upsert(batch.sparkSession, path, batch, keys, version, slice_of, incoming_unique=unique)
     finally:

@@ -302,6 +302,23 @@ def test_streams_restart_without_loss_or_double_counting(spark, scratch):
     assert _multiset(S.read_latest_state(spark, state_table)) == _multiset(expected_state)
 
 
+def test_only_merged_batches_are_kept_in_memory(spark, scratch, monkeypatch):
+    kept, merge = [], S.U.upsert
+
+    def upsert(session, path, batch, *rest, **options):
+        kept.append(batch.is_cached)
+        merge(session, path, batch, *rest, **options)
+
+    monkeypatch.setattr(S.U, "upsert", upsert)
+    table = os.path.join(scratch, "latest")
+    for version in (1, 2):
+        batch = spark.createDataFrame([(7, version)], "trip_id BIGINT, ingested_at INT")
+        S._upsert_once(batch, table, S.TRIP_KEY, S.TRIP_VERSION, None)
+        assert not batch.is_cached
+    assert kept == [False, True]
+    assert [tuple(r) for r in S.read_latest_state(spark, table).collect()] == [(7, 2)]
+
+
 def test_runner_lists_and_runs_analyses(spark, scratch, capsys):
     from lumenfold.__main__ import discover, main
 

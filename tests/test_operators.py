@@ -137,6 +137,28 @@ def test_merge_newer_composite_key(spark):
     assert got == [(1, "a", 3), (1, "b", 4), (2, "a", 1)]
 
 
+def test_merge_newer_keeps_rows_without_key_or_version(spark):
+    t = dt.datetime
+    stored = _trip_versions(spark, [(1, 1.0, t(2025, 1, 2)), (2, 2.0, None), (3, 3.0, t(2025, 1, 2))])
+    arrived = _trip_versions(spark, [
+        (1, 9.0, None), (2, 9.0, t(2025, 1, 3)), (3, 9.0, t(2025, 1, 2)), (3, 8.0, None), (None, 5.0, t(2025, 1, 1)),
+        (None, 6.0, t(2025, 1, 2)), (4, 4.0, None), (5, None, t(2025, 1, 1)), (5, None, t(2025, 1, 1)),
+    ])
+    got = [tuple(r) for r in upsert.merge_newer(stored, arrived, "trip_id", "ingested_at").collect()]
+    # A key that arrives without any version, known or not, leaves a row of NULLs.
+    assert sorted(got, key=repr) == sorted([
+        (1, 1.0, t(2025, 1, 2)), (2, 2.0, None), (3, 3.0, t(2025, 1, 2)), (5, None, t(2025, 1, 1)),
+        (None, 6.0, t(2025, 1, 2)), (None, None, None), (None, None, None),
+    ], key=repr)
+
+
+def test_merge_newer_shuffles_each_side_once(spark):
+    rows = _trip_versions(spark, [(1, 1.0, dt.datetime(2025, 1, 2))])
+    merged = upsert.merge_newer(rows, rows, "trip_id", "ingested_at")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_records_helpers(spark):
     people = spark.createDataFrame([(1, "ann", 10), (2, "bo", None)], "id INT, name STRING, band INT")
     bands = spark.createDataFrame([(10, "x"), (30, "z")], "id INT, title STRING")
