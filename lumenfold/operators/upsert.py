trips_fleet_peak: find each day's peak in one pass over the trip events

Symptom: The job shuffled several times what it read, and most of that was the same events again.
Evidence: Minute totals, day totals and running sums were three branches over the events, joined at the end. Spark recomputed the events for each branch: three stages read the same 86 MB of latest trips.
Fix: The highest point is now found within each minute, then over the minutes of a day, then over the days, in one chain without joins. Only pickup and drop-off of a trip's latest version are shuffled, not the whole row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 790 -> 414 s, shuffle 1.69 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3184 -> 1375 s, shuffle 10.14 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 807 -> 425 s, shuffle 1.69 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -28,17 +28,24 @@ def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def latest_per_key(df: DataFrame, keys: str | Sequence[str], version: str, packed: bool = False) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    version: str,
+    packed: bool = False,
+    returned: Sequence[str] | None = None,
+) -> DataFrame:
     """One row per key: the row with the greatest ``version``.
 
     ``max_by`` over the whole row is a mergeable aggregate, so each task reduces its rows per
-    key before the shuffle and a key with many versions never gathers them in one place.
+    key before the shuffle and a key with many versions never gathers them in one place. If only
+    some columns are wanted, name them in ``returned``; the others are not shuffled.
 
     ``packed=True`` returns the keys and the whole row as the struct ``_row``, which is NULL for a
     key without any version. Spark knows that these rows are still partitioned and sorted by key, so
     a join on the keys neither shuffles nor sorts them again.
     """
-    cols = df.columns
+    cols = returned or df.columns
     latest = df.groupBy(*_keys(keys)).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
     return latest if packed else latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 

@@ -26,11 +26,11 @@ def fleet_peak(trips: DataFrame, start: dt.datetime = MONTH_START, end: dt.datet
 
     Trips picked up in [``start``, ``end``) count from pickup up to, not including, drop-off, on every
     day they touch. Each is an event of +1 and one of -1, and the trips under way are their running
-    sum. It is formed in three steps: within each minute, over the minutes of a day, and over the
-    days, so no task needs the events of a whole day.
+    sum. Its highest point is found within each minute, then over the minutes of a day, and last the
+    days are put on top of each other, so the events are read once and no task needs those of a whole day.
     """
     columns = [TRIP_KEY, TRIP_VERSION, "tpep_pickup_datetime", "tpep_dropoff_datetime"]
-    ridden = latest_per_key(trips.select(*columns), TRIP_KEY, TRIP_VERSION).where(
+    ridden = latest_per_key(trips.select(*columns), TRIP_KEY, TRIP_VERSION, returned=columns[2:]).where(
         (F.col("tpep_pickup_datetime") >= ntz_literal(start))
         & (F.col("tpep_pickup_datetime") < ntz_literal(end))
         & (F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime"))
@@ -49,21 +49,27 @@ def fleet_peak(trips: DataFrame, start: dt.datetime = MONTH_START, end: dt.datet
     )
     events = events.select("at", "change", F.to_date("at").alias("day"), (F.hour("at") * 60 + F.minute("at")).alias("minute"))
 
-    def before(*keys: str) -> Window:
-        return Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    def before(*keys: str) -> F.Column:
+        """The sum of all changes before this row's, among the rows that share all ``keys`` but the last."""
+        earlier = Window.partitionBy(*keys[:-1]).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("change").over(earlier), F.lit(0))
 
-    minutes = events.groupBy("day", "minute").agg(F.sum("change").alias("change"))
-    days = minutes.groupBy("day").agg(F.sum("change").alias("change"))  # one row a day, so one task can order them
-    days = days.select("day", F.coalesce(F.sum("change").over(before("day")), F.lit(0)).alias("over_night"))
-    minutes = minutes.select(
-        "day", "minute", F.coalesce(F.sum("change").over(before("day", "minute")), F.lit(0)).alias("earlier")
+    def highest(trips: F.Column) -> F.Column:
+        """The most trips, negated so that the least struct is also the earliest of equal ones."""
+        return F.min(F.struct((-trips).alias("negated"), F.col("at"))).alias("peak")
+
+    total = F.sum("change").alias("change")
+    peak = [F.col("peak.at").alias("at"), (F.col("before") - F.col("peak.negated")).alias("trips")]
+    minutes = events.withColumn("before", before("day", "minute", "at")).groupBy("day", "minute").agg(
+        total, highest(F.col("before") + F.col("change"))
+    )
+    days = minutes.withColumn("before", before("day", "minute")).select("day", "change", *peak).groupBy("day").agg(
+        total, highest(F.col("trips"))
     )
-    running = F.sum("change").over(Window.partitionBy("day", "minute").orderBy("at"))
-    under_way = events.withColumn("running", running).join(minutes, ["day", "minute"]).join(days, "day").select(
-        "day", "at", (F.col("over_night") + F.col("earlier") + F.col("running")).alias("trips")
+    # There is one row a day now, so one task can order them.
+    return days.withColumn("before", before("day")).select("day", *peak).where("trips > 0").select(
+        "day", F.col("trips").alias("peak_trips"), F.col("at").alias("peak_at")
     )
-    levels = under_way.where("trips > 0").groupBy("day", "trips").agg(F.min("at").alias("at"))
-    return levels.groupBy("day").agg(F.max("trips").alias("peak_trips"), F.max_by("at", "trips").alias("peak_at"))
 
 
 TRIPS_FLEET_PEAK_SQL = """

@@ -45,6 +45,19 @@ def test_fleet_peak_carries_trips_past_midnight(spark):
     ]
 
 
+def test_fleet_peak_takes_the_first_of_equal_peaks_and_skips_incomplete_trips(spark):
+    trips = [
+        trip(1, at(1, 10), at(1, 11)), trip(2, at(1, 10, 30), at(1, 10, 31)), trip(3, at(1, 10, 31), at(1, 10, 40)),
+        trip(4, at(1, 9), at(1, 9, 5)), trip(5, at(1, 12), at(1, 13)), trip(6, at(1, 12), at(1, 13)),
+        trip(7, at(2, 10), None), trip(8, None, at(3, 10)), trip(None, at(4, 10), at(4, 11)), trip(None, at(4, 12), at(4, 13), arrived=10),
+        trip(9, at(5, 10), at(5, 11)), trip(9, at(5, 12), None, arrived=10),
+    ]
+    unknown_arrival = [(10, None, at(6, 10), at(6, 11), 1, 2.0, 1, 1, 10.0)]
+    found = rows_of(fleet.fleet_peak(spark.createDataFrame(trips + unknown_arrival, TRIP_DDL)))
+    assert found == [(dt.date(2025, 1, 1), 2, at(1, 10, 30)), (dt.date(2025, 1, 4), 1, at(4, 12))]
+    assert rows_of(fleet.fleet_peak(spark.createDataFrame([], TRIP_DDL))) == []
+
+
 def test_shared_rides_pair_neighbours_once(spark):
     close = [trip(i, at(1, 10, i % 2), at(1, 11), party=2) for i in (5, 1, 4, 2, 3)]
     others = [

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from lumenfold.plans import cars, hr, movies, trips
+from lumenfold.plans import cars, fleet, hr, movies, trips
 from lumenfold.tables import read_table
 
 NESTED = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -78,3 +78,9 @@ def test_latest_per_key_is_a_partial_aggregate(spark, folder):
 
     p = plan(latest_per_key(read_table(spark, folder, "trips"), "trip_id", "ingested_at"))
     assert "partial_max_by" in p
+
+
+def test_fleet_peak_computes_its_events_once(spark, folder):
+    p = plan(fleet.fleet_peak_job(spark, folder))
+    assert p.count("FileScan") == 1
+    assert "Join" not in p
